@@ -30,15 +30,13 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder; ``fallback`` only when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; ``fallback`` is used only when none is set."""
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         if fallback is None:
             raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
         value = fallback
-        spark.conf.set("spark.checkpoint.dir", value)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
+    return sc.getCheckpointDir() or value

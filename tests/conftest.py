@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -5,7 +6,7 @@ import tempfile
 import duckdb
 import pytest
 
-from marshlens.session import get_session
+from marshlens.session import checkpoint_dir, get_session
 
 TABLES = [
     "station_registry", "veg_surveys", "accretion_plots", "soil_samples", "land_water", "hydro_yearly",
@@ -20,8 +21,10 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = get_session("local[4]", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marshlens-ckpt-"))
+    if not (s.sparkContext.getCheckpointDir() or s.conf.get("spark.checkpoint.dir", None)):
+        checkpoint_dir(s, tempfile.mkdtemp(prefix="marshlens-ckpt-"))
+    else:
+        checkpoint_dir(s)
     yield s
 
 
@@ -38,6 +41,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits=9):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
