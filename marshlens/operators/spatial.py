@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marshlens.functions.classify import LANDCOVER_CLASSES, lookup, marsh_from_ndvi
 from marshlens.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, km_per_degree_lon
+from marshlens.session import cut_lineage
 
 KM_PER_DEGREE_LAT = math.pi / 180.0 * EARTH_RADIUS_KM
 # Largest candidate side that is broadcast as per-cell arrays.
@@ -214,7 +215,7 @@ def _unbounded(points, cands, fields, metric, stats, small) -> DataFrame:
         if last:
             parts.append(level)
             break
-        level = level.checkpoint()
+        level = cut_lineage(level)
         parts.append(level.filter(F.col("_dist").isNotNull()))
         remaining = level.filter(F.col("_dist").isNull()).select("_pk", "_lat", "_lon", "_row")
         if remaining.isEmpty():

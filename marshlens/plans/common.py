@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marshlens.session import checkpoint_dir
+from marshlens.session import checkpoint_dir, has_checkpoint_dir
 from marshlens.sources.tables import read_table
 
 OUTPUT_CONF = "marshlens.output.dir"
@@ -20,8 +20,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables.
 
     Lives under ``marshlens.output.dir`` if set, else under the cluster's
-    shared ``spark.checkpoint.dir``; each call gets its own sub-folder so a
-    re-run never overwrites another run's output.
+    shared ``spark.checkpoint.dir``, else under the SQL warehouse folder; each
+    call gets its own sub-folder so a re-run never overwrites another run.
     """
-    base = spark.conf.get(OUTPUT_CONF, None) or checkpoint_dir(spark)
+    base = spark.conf.get(OUTPUT_CONF, None)
+    if not base and has_checkpoint_dir(spark):
+        base = checkpoint_dir(spark)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/marshlens/{name}/{uuid.uuid4().hex}"

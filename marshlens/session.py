@@ -40,3 +40,26 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
     return sc.getCheckpointDir() or value
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` and cut its lineage.
+
+    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
+    configured; otherwise keeps the rows persisted (memory, then disk), which
+    still stops repeated recomputation but recomputes from the source after
+    an executor loss.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
