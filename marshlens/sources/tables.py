@@ -22,6 +22,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern a file stream reads for a table: its Parquet folder, or a single Parquet file."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     if columns is not None:
