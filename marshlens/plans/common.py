@@ -29,3 +29,20 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/marshlens/{name}/{uuid.uuid4().hex}"
+
+
+_MATERIALISED: dict = {}
+
+
+def materialised(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """``build()`` computed once per session and table folder, with its lineage cut.
+
+    Shared inputs of several models (the fused table, the scored grid) are
+    stored once instead of being recomputed by every job that reads them.
+    """
+    from marshlens.session import cut_lineage
+
+    key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), name)
+    if key not in _MATERIALISED:
+        _MATERIALISED[key] = cut_lineage(build())
+    return _MATERIALISED[key]

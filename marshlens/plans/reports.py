@@ -25,3 +25,140 @@ def ndvi_distribution(spark: SparkSession, root: str) -> DataFrame:
         pixel_marsh_type(spark, root).select("row", "col", "marsh_type"), ["row", "col"]
     )
     return rp.ndvi_distribution(cells)
+
+
+# --------------------------------------------------------------------------- stations
+
+
+def _stations(spark: SparkSession, root: str) -> DataFrame:
+    from marshlens.plans.common import materialised
+    from marshlens.plans.models import station_scores
+
+    return materialised(spark, root, "station_scores", lambda: station_scores(spark, root))
+
+
+def station_filter(spark: SparkSession, root: str, marsh_types: list[str] | None = None,
+                   basins: list[str] | None = None, min_probability: float = 0.0) -> DataFrame:
+    types = marsh_types if marsh_types is not None else ["Fresh", "Intermediate", "Brackish", "Saline"]
+    return rp.station_filter(_stations(spark, root), types, basins, min_probability)
+
+
+def basin_risk_share(spark: SparkSession, root: str) -> DataFrame:
+    return rp.basin_risk_share(_stations(spark, root))
+
+
+def basin_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.basin_summary(_stations(spark, root))
+
+
+def key_findings(spark: SparkSession, root: str) -> DataFrame:
+    return rp.key_findings(_stations(spark, root))
+
+
+def risk_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return rp.risk_histogram(_stations(spark, root))
+
+
+def station_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return rp.station_kpis(_stations(spark, root))
+
+
+def station_priorities(spark: SparkSession, root: str) -> DataFrame:
+    return rp.station_priorities(_stations(spark, root))
+
+
+def verification_queue(spark: SparkSession, root: str) -> DataFrame:
+    return rp.verification_queue(_stations(spark, root))
+
+
+def storm_impact_summary(spark: SparkSession, root: str) -> DataFrame:
+    from marshlens.plans.storms import storm_footprint
+
+    return rp.storm_impact_summary(storm_footprint(spark, root), _stations(spark, root))
+
+
+# --------------------------------------------------------------------------- grid cells
+
+
+def scored_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid cell with its loss risk and carbon prediction (stored once per session)."""
+    from marshlens.plans.common import materialised
+    from marshlens.plans.models import pixel_carbon, pixel_loss
+
+    return materialised(spark, root, "scored_cells", lambda: pixel_loss(spark, root).join(
+        pixel_carbon(spark, root).drop("marsh_type"), ["row", "col"]
+    ))
+
+
+def parcel_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return rp.parcel_metrics(scored_cells(spark, root))
+
+
+def parcel_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return rp.parcel_kpis(parcel_metrics(spark, root))
+
+
+def top_risk_parcels(spark: SparkSession, root: str) -> DataFrame:
+    return rp.top_risk_parcels(parcel_metrics(spark, root))
+
+
+def parcel_priorities(spark: SparkSession, root: str) -> DataFrame:
+    return rp.parcel_priorities(parcel_metrics(spark, root))
+
+
+def coastal_pixels(spark: SparkSession, root: str) -> DataFrame:
+    return rp.coastal_pixels(scored_cells(spark, root))
+
+
+def stratified_sample(spark: SparkSession, root: str) -> DataFrame:
+    return rp.stratified_sample(coastal_pixels(spark, root))
+
+
+def display_sample(spark: SparkSession, root: str) -> DataFrame:
+    return rp.display_sample(stratified_sample(spark, root))
+
+
+def capped_sample(spark: SparkSession, root: str) -> DataFrame:
+    return rp.capped_sample(scored_cells(spark, root))
+
+
+def geojson_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """High-risk cells (capped sample) written as GeoJSON features, one per line; returns the written lines."""
+    from marshlens.plans.common import output_dir
+
+    features = rp.geojson_features(capped_sample(spark, root))
+    path = out or output_dir(spark, "geojson_export")
+    features.select("feature").write.mode("overwrite").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "feature")
+
+
+def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.prediction_summary(scored_cells(spark, root))
+
+
+def unmonitored_high_risk(spark: SparkSession, root: str, min_km: float = 5.0) -> DataFrame:
+    """High-risk parcels farther than ``min_km`` from every station, with the nearest distance."""
+    from marshlens.operators.spatial import nearest
+    from marshlens.plans.spatial import located_stations
+
+    high = parcel_metrics(spark, root).filter(F.col("loss_probability") > rp.HIGH_RISK)
+    near = nearest(
+        high, located_stations(spark, root).select(F.col("station_id").alias("nearest_station_id"), "lat", "lon"),
+        ["row", "col"], ("lat", "lon"), ("lat", "lon"), payload=["nearest_station_id"], order=["nearest_station_id"],
+        metric="planar_km", max_dist=None, dist_col="dist_to_nearest_station_km",
+    )
+    return near.filter(F.col("dist_to_nearest_station_km") > min_km).orderBy(
+        F.col("loss_probability").desc(), "row", "col"
+    )
+
+
+def unmonitored_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.unmonitored_summary(unmonitored_high_risk(spark, root))
+
+
+def monitoring_gap(spark: SparkSession, root: str) -> DataFrame:
+    return rp.monitoring_gap(_stations(spark, root), parcel_metrics(spark, root), unmonitored_high_risk(spark, root))
+
+
+def marsh_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return rp.marsh_comparison(_stations(spark, root), unmonitored_high_risk(spark, root))
