@@ -375,3 +375,96 @@ def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataF
     scored = gp.predict(cells, models, group="habitat")
     flagged = gp.high_uncertainty(scored, "habitat", "carbon_uncertainty")
     return flagged.select("row", "col", "marsh_type", "carbon_predicted", "carbon_uncertainty", "high_uncertainty")
+
+
+# --------------------------------------------------------------------------- explanation, selection, storage
+
+
+def feature_importance(spark: SparkSession, root: str, background_rows: int = 20) -> DataFrame:
+    """Shapley-value ranking of each habitat model's features over all its training stations."""
+    from marshlens.models import explain
+
+    rows = _carbon_rows(spark, root)
+    models = fit_carbon(rows)
+    parts = [_complete_for(rows, h) for h in models]
+    if not parts:
+        return spark.createDataFrame([], "habitat string, feature string, mean_abs_shap double, rows long, rank int")
+    train = parts[0]
+    for p in parts[1:]:
+        train = train.unionByName(p)
+    # A fixed background sample per habitat: the rows with the smallest key hash.
+    background = {}
+    for h, m in models.items():
+        bg = train.filter(F.col("habitat") == h).orderBy(F.xxhash64("station_id"), "station_id").limit(background_rows)
+        background[h] = bg.select(*m.features).toPandas().to_numpy(dtype=float)
+    values = explain.coalition_values(train, models, background)
+    return explain.feature_ranking(explain.shapley_values(values, models))
+
+
+def backward_elimination(spark: SparkSession, root: str, significance: float = 0.05) -> DataFrame:
+    """OLS on the carbon features, dropping the least significant until every p-value is at most ``significance``."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = complete_cases(_carbon_rows(spark, root), CARBON_FEATURES_OTHER + [CARBON_TARGET]).persist()
+    feats = list(CARBON_FEATURES_OTHER)
+    dropped = []
+    while True:
+        data = VectorAssembler(inputCols=feats, outputCol="_x").transform(
+            rows.select(*[F.col(f).cast("double") for f in feats], F.col(CARBON_TARGET).cast("double"))
+        )
+        model = LinearRegression(featuresCol="_x", labelCol=CARBON_TARGET, solver="normal").fit(data)
+        summ = model.summary
+        pvals = list(summ.pValues)[: len(feats)]
+        worst = max(range(len(feats)), key=lambda i: pvals[i])
+        if pvals[worst] <= significance or len(feats) <= 1:
+            break
+        dropped.append((len(dropped) + 1, feats[worst], float(pvals[worst])))
+        feats.pop(worst)
+    errs, tvals = list(summ.coefficientStandardErrors), list(summ.tValues)
+    out = [(f, float(model.coefficients[i]), float(errs[i]), float(tvals[i]), float(pvals[i]), "kept", None)
+           for i, f in enumerate(feats)]
+    out += [(f, None, None, None, p, "dropped", step) for step, f, p in dropped]
+    return spark.createDataFrame(
+        out, "feature string, coefficient double, std_error double, t_value double, p_value double, status string, step int"
+    )
+
+
+def model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Save both models with their feature lists, reload them, and compare reloaded scores with the originals."""
+    loss_model, loss_path, _ = _fit_and_save_loss(spark, root)
+    latest = complete_cases(latest_record(_feature_rows(spark, root)), loss_tree.LOSS_FEATURES)
+    reloaded, feats = loss_tree.load(spark, loss_path)
+    a = loss_tree.score(loss_model, latest, loss_tree.LOSS_FEATURES).select("station_id", F.col("loss_probability").alias("p1"))
+    b = loss_tree.score(reloaded, latest, feats).select("station_id", F.col("loss_probability").alias("p2"))
+    loss_diff = a.join(b, "station_id").agg(F.count(F.lit(1)), F.max(F.abs(F.col("p1") - F.col("p2")))).first()
+    models, carbon_path = _fit_and_save_carbon(spark, root)
+    again = gp.load(spark, carbon_path)
+    rows = _carbon_rows(spark, root)
+    parts = [_complete_for(rows, h) for h in models]
+    carbon_diff = (0, None)
+    if parts:
+        train = parts[0]
+        for p in parts[1:]:
+            train = train.unionByName(p)
+        s1 = _score_carbon(models, train).select("station_id", F.col("carbon_stock_predicted").alias("c1"))
+        s2 = _score_carbon(again, train).select("station_id", F.col("carbon_stock_predicted").alias("c2"))
+        carbon_diff = s1.join(s2, "station_id").agg(F.count(F.lit(1)), F.max(F.abs(F.col("c1") - F.col("c2")))).first()
+    return spark.createDataFrame(
+        [("loss_tree", loss_path, feats, loss_diff[0], loss_diff[1]),
+         ("carbon_gp", carbon_path, sorted({f for m in again.values() for f in m.features}), carbon_diff[0], carbon_diff[1])],
+        "model string, path string, features array<string>, rows_scored long, max_abs_difference double",
+    )
+
+
+def stream_rescore(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Score station-months with the saved models as they land, then flag high uncertainty over all scores."""
+    from marshlens.streaming.rescore import land_station_months, read_scores, stream_scores
+
+    base = base or output_dir(spark, "stream_rescore")
+    _, loss_path, _ = _fit_and_save_loss(spark, root, f"{base}/loss_model")
+    _fit_and_save_carbon(spark, root, f"{base}/carbon_model")
+    schema = land_station_months(_feature_rows(spark, root), f"{base}/landing")
+    stream_scores(spark, f"{base}/landing", schema, f"{base}/loss_model", f"{base}/carbon_model",
+                  f"{base}/scores", f"{base}/checkpoint")
+    return read_scores(spark, f"{base}/scores")
