@@ -408,6 +408,10 @@ def backward_elimination(spark: SparkSession, root: str, significance: float = 0
 
     rows = complete_cases(_carbon_rows(spark, root), CARBON_FEATURES_OTHER + [CARBON_TARGET]).persist()
     feats = list(CARBON_FEATURES_OTHER)
+    schema = "feature string, coefficient double, std_error double, t_value double, p_value double, status string, step int"
+    if rows.count() <= len(feats) + 1:
+        # Too few complete stations for p-values of every feature.
+        return spark.createDataFrame([], schema)
     dropped = []
     while True:
         data = VectorAssembler(inputCols=feats, outputCol="_x").transform(
@@ -425,9 +429,7 @@ def backward_elimination(spark: SparkSession, root: str, significance: float = 0
     out = [(f, float(model.coefficients[i]), float(errs[i]), float(tvals[i]), float(pvals[i]), "kept", None)
            for i, f in enumerate(feats)]
     out += [(f, None, None, None, p, "dropped", step) for step, f, p in dropped]
-    return spark.createDataFrame(
-        out, "feature string, coefficient double, std_error double, t_value double, p_value double, status string, step int"
-    )
+    return spark.createDataFrame(out, schema)
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
