@@ -20,13 +20,25 @@ from marshlens.functions.timeparts import utc_month, utc_year
 SCENE_COLUMNS = ["scene_id", "tile_id", "sensed_at", "cloudy_pixel_percentage", "row", "col", "scl", *BANDS]
 
 
-def clear_scene_rows(scenes: DataFrame, max_cloud_pct: float = 20.0) -> DataFrame:
-    """Distinct rows of scenes under the cloud threshold whose pixel is not cloud or shadow."""
-    return (
-        scenes.select(*SCENE_COLUMNS)
-        .filter((F.col("cloudy_pixel_percentage") < max_cloud_pct) & ~F.col("scl").isin(CLOUD_CLASSES))
-        .distinct()
+def clear_scene_rows(scenes: DataFrame, max_cloud_pct: float = 20.0, by_pixel: bool = False) -> DataFrame:
+    """Distinct rows of scenes under the cloud threshold whose pixel is not cloud or shadow.
+
+    With ``by_pixel`` the rows are first hash-partitioned by pixel; the
+    distinct and any later per-pixel aggregation then reuse that one shuffle.
+    """
+    rows = scenes.select(*SCENE_COLUMNS).filter(
+        (F.col("cloudy_pixel_percentage") < max_cloud_pct) & ~F.col("scl").isin(CLOUD_CLASSES)
     )
+    if by_pixel:
+        rows = rows.repartition("row", "col")
+    return rows.distinct()
+
+
+def _utc_years(first_year: int, last_year: int):
+    """A range on the raw timestamp (pushed to the scan) covering the calendar years in UTC."""
+    start = F.lit(datetime(first_year, 1, 1, tzinfo=timezone.utc))
+    end = F.lit(datetime(last_year + 1, 1, 1, tzinfo=timezone.utc))
+    return (F.col("sensed_at") >= start) & (F.col("sensed_at") < end)
 
 
 def with_indices(rows: DataFrame) -> DataFrame:
@@ -52,9 +64,8 @@ def monthly_composite(
     scenes: DataFrame, first_year: int = 2017, last_year: int = 2024, max_cloud_pct: float = 20.0
 ) -> DataFrame:
     """Median of every band and index per pixel and calendar month (UTC), with the pixel count."""
-    rows = clear_scene_rows(scenes, max_cloud_pct)
+    rows = clear_scene_rows(scenes.filter(_utc_years(first_year, last_year)), max_cloud_pct, by_pixel=True)
     rows = rows.select("*", utc_year(F.col("sensed_at")).alias("year"), utc_month(F.col("sensed_at")).alias("month"))
-    rows = rows.filter(F.col("year").between(first_year, last_year))
     masked = with_indices(rows)
     return masked.groupBy("row", "col", "year", "month").agg(
         *[F.median(c).alias(c) for c in BANDS + INDICES], F.count(F.lit(1)).alias("n_obs")
