@@ -73,7 +73,9 @@ def fused_dataset(master: DataFrame, spectra: DataFrame, station_year: DataFrame
         *[F.col(c).alias(c.upper() if c in ("ndvi", "ndwi", "evi") else c) for c in spectra.columns
           if c not in ("station_id", "year", "month")],
     )
-    return master.join(spec, "station_id", "inner").join(yearly, ["station_id", "year"], "left")
+    return drop_system_columns(
+        master.join(spec, "station_id", "inner").join(yearly, ["station_id", "year"], "left")
+    )
 
 
 def with_model_features(fused: DataFrame) -> DataFrame:
@@ -107,3 +109,9 @@ def complete_cases(rows: DataFrame, columns: list[str]) -> DataFrame:
     for c in present:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     return rows.filter(cond)
+
+
+def drop_system_columns(df: DataFrame) -> DataFrame:
+    """Drop export bookkeeping columns: ``*_hydro`` join leftovers, ``system:*`` and ``.geo``."""
+    drop = [c for c in df.columns if c.endswith("_hydro") or c.startswith("system:") or c == ".geo"]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in drop])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marshlens.functions.classify import HABITAT_GROUPS, lookup
 from marshlens.functions.keys import hydro_station, sensor_type, station_key, strip_ws
+from marshlens.functions.values import harmonized_level, old_geoid
 from marshlens.sources.tables import nan_to_null
 
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
@@ -277,8 +278,14 @@ HYDRO_MEANS = {
 }
 
 
-def hydro_rows(hydro: DataFrame, min_complete: float = 50.0, max_amplitude_ft: float = 10.0) -> DataFrame:
-    """Hydrologic-sensor rows with enough completeness, keyed by station, with tidal amplitude."""
+def hydro_rows(
+    hydro: DataFrame, min_complete: float = 50.0, max_amplitude_ft: float = 10.0, datum: bool = False
+) -> DataFrame:
+    """Hydrologic-sensor rows with enough completeness, keyed by station, with tidal amplitude.
+
+    With ``datum``, rows also carry ``old_geoid`` (level tied to GEOID99) and
+    ``water_level_navd88_ft`` (the NAVD88 level; tables without it use the depth over the marsh).
+    """
     sal_c, lvl_c = nan_to_null(F.col("pct_salinity_complete")), nan_to_null(F.col("pct_water_level_complete"))
     keep = (sal_c >= min_complete) | (lvl_c >= min_complete) | (sal_c.isNull() & lvl_c.isNull())
     amp = F.abs(nan_to_null(F.col("max_water_elev_datum_ft")) - nan_to_null(F.col("min_water_elev_datum_ft")))
@@ -289,13 +296,29 @@ def hydro_rows(hydro: DataFrame, min_complete: float = 50.0, max_amplitude_ft: f
         nan_to_null(F.col("avg_water_elev_to_marsh_ft")).alias("avg_water_elev_to_marsh_ft"),
         F.when(amp <= max_amplitude_ft, amp).alias("tidal_amplitude"),
         nan_to_null(F.col("avg_temperature_c")).alias("avg_temperature_c"),
+        *(_datum_columns(hydro) if datum else []),
     )
 
 
-def hydro_station_year(hydro: DataFrame) -> DataFrame:
-    """Yearly means of salinity, flood depth, tidal amplitude and water temperature per station."""
-    return hydro_rows(hydro).groupBy("station_id", "year").agg(
-        *[F.avg(src).alias(name) for name, src in HYDRO_MEANS.items()]
+def _datum_columns(hydro: DataFrame) -> list[Column]:
+    geoid = F.col("geoid") if "geoid" in hydro.columns else None
+    navd = nan_to_null(F.col("mean_water_elev_navd88_ft")) if "mean_water_elev_navd88_ft" in hydro.columns else None
+    return [
+        old_geoid(geoid, F.col("year")).alias("old_geoid"),
+        harmonized_level(navd, nan_to_null(F.col("avg_water_elev_to_marsh_ft"))).alias("water_level_navd88_ft"),
+    ]
+
+
+def hydro_station_year(hydro: DataFrame, datum: bool = False) -> DataFrame:
+    """Yearly means of salinity, flood depth, tidal amplitude and water temperature per station.
+
+    With ``datum``, also the yearly mean NAVD88 water level and the number of
+    the year's records still tied to GEOID99.
+    """
+    extra = [F.avg("water_level_navd88_ft").alias("water_level_navd88_annual_mean"),
+             F.count_if("old_geoid").alias("old_geoid_records")] if datum else []
+    return hydro_rows(hydro, datum=datum).groupBy("station_id", "year").agg(
+        *[F.avg(src).alias(name) for name, src in HYDRO_MEANS.items()], *extra
     )
 
 

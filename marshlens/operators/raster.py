@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marshlens.functions.geo import STRIP_WIDTH, pred_cell_center
+from marshlens.functions.projection import albers_box, from_albers
 
 GRID_BANDS = ["ndvi", "ndwi", "evi", "b8", "b11", "b12", "elevation"]
 NODATA = -9999.0
@@ -56,3 +57,38 @@ def pixels_to_raster(cells: DataFrame, bands: list[str] = GRID_BANDS, width: int
         ).alias(b)
 
     return by_strip.select("row", "col0", *[band(b) for b in present])
+
+
+def raster_clip(
+    cells: DataFrame,
+    box: dict,
+    value: str,
+    crs: str = "EPSG:4326",
+    positive_only: bool = False,
+    nodata: float | None = NODATA,
+) -> DataFrame:
+    """Cells of one band inside a lon/lat box, without nodata, with lon/lat centres.
+
+    ``cells`` holds cell centres as ``lon``/``lat`` (EPSG:4326) or ``x``/``y``
+    metres (EPSG:5070).  For EPSG:5070 the box is projected to its envelope in
+    metres, cells are cropped to it, and centres are mapped back to degrees, so
+    the output always joins with lon/lat tables; the crop is a row filter that
+    Parquet statistics can prune.  NaN and ``nodata`` values are dropped; with
+    ``positive_only`` only values above zero stay (carbon layers).
+    """
+    v = F.col(value)
+    keep = v.isNotNull() & ~F.isnan(v)
+    if nodata is not None:
+        keep = keep & (v != F.lit(nodata))
+    if positive_only:
+        keep = keep & (v > 0)
+    if crs == "EPSG:4326":
+        inside = F.col("lon").between(box["lon_min"], box["lon_max"]) & F.col("lat").between(
+            box["lat_min"], box["lat_max"])
+        return cells.filter(inside & keep).select("lon", "lat", v.cast("double").alias(value))
+    if crs == "EPSG:5070":
+        env = albers_box(box)
+        inside = F.col("x").between(env["x_min"], env["x_max"]) & F.col("y").between(env["y_min"], env["y_max"])
+        lon, lat = from_albers(F.col("x"), F.col("y"))
+        return cells.filter(inside & keep).select(lon.alias("lon"), lat.alias("lat"), v.cast("double").alias(value))
+    raise ValueError(f"unsupported raster CRS: {crs}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marshlens.functions.classify import HABITAT_GROUPS, PIXEL_BANDS, lookup
 from marshlens.models import gp, loss_tree, metrics
-from marshlens.operators import fusion, ground
+from marshlens.operators import fusion, ground, profile
 from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
 from marshlens.plans.common import materialised, output_dir
@@ -55,6 +55,15 @@ def fused_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("habitat", lookup(HABITAT_GROUPS, F.col("marsh_type"))))
 
 
+# Categorical columns of the fused table whose class distributions the profile lists.
+PROFILE_CATEGORIES = ["marsh_type", "basin", "habitat", "loss_severity", "year", "month", "storm_year"]
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the fused table: coverage and range of every column, distinct stations, class distributions."""
+    return profile.dataset_profile(fused_dataset_build(spark, root), PROFILE_CATEGORIES, key="station_id")
+
+
 def _feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return materialised(spark, root, "features", lambda: fusion.with_model_features(fused_dataset_build(spark, root)))
 
