@@ -1,9 +1,10 @@
 """Satellite scene pixels: cloud mask, indices and monthly median composites.
 
 Scene pixels are the largest table.  Re-delivered rows are removed with a
-full-row distinct; composites group by pixel and month.  When a job needs
-only some pixels (stations) or one month, that restriction is applied to the
-scan before the shuffle, so the aggregation never sees the rest.
+full-row distinct (partial on the map side, so copies collapse before the
+shuffle); composites then group the distinct rows by pixel and month.  When a
+job needs only some pixels (stations) or one month, that restriction is
+applied to the scan before the shuffle, so the aggregation never sees the rest.
 """
 
 from __future__ import annotations
@@ -20,18 +21,15 @@ from marshlens.functions.timeparts import utc_month, utc_year
 SCENE_COLUMNS = ["scene_id", "tile_id", "sensed_at", "cloudy_pixel_percentage", "row", "col", "scl", *BANDS]
 
 
-def clear_scene_rows(scenes: DataFrame, max_cloud_pct: float = 20.0, by_pixel: bool = False) -> DataFrame:
-    """Distinct rows of scenes under the cloud threshold whose pixel is not cloud or shadow.
-
-    With ``by_pixel`` the rows are first hash-partitioned by pixel; the
-    distinct and any later per-pixel aggregation then reuse that one shuffle.
-    """
-    rows = scenes.select(*SCENE_COLUMNS).filter(
+def _clear(scenes: DataFrame, max_cloud_pct: float) -> DataFrame:
+    return scenes.select(*SCENE_COLUMNS).filter(
         (F.col("cloudy_pixel_percentage") < max_cloud_pct) & ~F.col("scl").isin(CLOUD_CLASSES)
     )
-    if by_pixel:
-        rows = rows.repartition("row", "col")
-    return rows.distinct()
+
+
+def clear_scene_rows(scenes: DataFrame, max_cloud_pct: float = 20.0) -> DataFrame:
+    """Distinct rows of scenes under the cloud threshold whose pixel is not cloud or shadow."""
+    return _clear(scenes, max_cloud_pct).distinct()
 
 
 def _utc_years(first_year: int, last_year: int):
@@ -63,11 +61,16 @@ def cloud_masked_pixels(scenes: DataFrame, max_cloud_pct: float = 20.0) -> DataF
 def monthly_composite(
     scenes: DataFrame, first_year: int = 2017, last_year: int = 2024, max_cloud_pct: float = 20.0
 ) -> DataFrame:
-    """Median of every band and index per pixel and calendar month (UTC), with the pixel count."""
-    rows = clear_scene_rows(scenes.filter(_utc_years(first_year, last_year)), max_cloud_pct, by_pixel=True)
+    """Median of every band and index per pixel and calendar month (UTC), with the observation count.
+
+    Copies are removed first with a distinct that is partial on the map side,
+    so re-delivered rows collapse before any shuffle and never pile up in one
+    task; the medians then group the distinct rows by pixel-month, which hold
+    at most one observation per scene.  Indices are computed before the median.
+    """
+    rows = clear_scene_rows(scenes.filter(_utc_years(first_year, last_year)), max_cloud_pct)
     rows = rows.select("*", utc_year(F.col("sensed_at")).alias("year"), utc_month(F.col("sensed_at")).alias("month"))
-    masked = with_indices(rows)
-    return masked.groupBy("row", "col", "year", "month").agg(
+    return with_indices(rows).groupBy("row", "col", "year", "month").agg(
         *[F.median(c).alias(c) for c in BANDS + INDICES], F.count(F.lit(1)).alias("n_obs")
     )
 
