@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marshlens.functions.classify import MARSH_TYPES
 
 LOSS_LABELS = ["LOW", "MODERATE", "HIGH"]
+# Rows back (months of record) of the lag features.
+LAG_ROWS = (3, 12)
 
 
 def station_master(
@@ -79,20 +81,22 @@ def fused_dataset(master: DataFrame, spectra: DataFrame, station_year: DataFrame
 
 
 def with_model_features(fused: DataFrame) -> DataFrame:
-    """Marsh indicators, NDVI lags of 3 and 12 rows per station, and the storm flag as a number.
+    """Marsh indicators, lags of 3 and 12 rows per station, and the storm flag as a number.
 
-    Lags follow each station's rows in (year, month) order; a station's rows
-    are bounded by its months, so the window partitions stay small.
+    Lags are taken of NDVI, and of yearly flood depth and salinity where the
+    table has them.  They follow each station's rows in (year, month) order;
+    a station's rows are bounded by its months, so the window partitions stay
+    small, and all lags share one window (one sort).
     """
     w = Window.partitionBy("station_id").orderBy("year", "month")
     out = fused
     for t in MARSH_TYPES:
         out = out.withColumn(f"marsh_{t}", F.col("marsh_type").eqNullSafe(t).cast("int"))
-    return (
-        out.withColumn("NDVI_lag3", F.lag("NDVI", 3).over(w))
-        .withColumn("NDVI_lag12", F.lag("NDVI", 12).over(w))
-        .withColumn("storm_flag", F.coalesce(F.col("storm_year").cast("int"), F.lit(0)))
-    )
+    lags = [
+        F.lag(c, k).over(w).alias(f"{c}_lag{k}")
+        for c in ("NDVI", "flood_depth", "salinity") if c in fused.columns for k in LAG_ROWS
+    ]
+    return out.select("*", *lags).withColumn("storm_flag", F.coalesce(F.col("storm_year").cast("int"), F.lit(0)))
 
 
 def latest_record(rows: DataFrame) -> DataFrame:
