@@ -45,9 +45,20 @@ def weighted(rows: DataFrame, label: str = "loss_severity") -> DataFrame:
     return rows.join(F.broadcast(w), label, "inner").withColumn("_label", label_index(F.col(label)))
 
 
-def assemble(rows: DataFrame, features: list[str]) -> DataFrame:
+def assemble(rows: DataFrame, features: list[str], keep_invalid: bool = False) -> DataFrame:
+    """Feature vector column ``_features``; with ``keep_invalid`` a missing value becomes NaN instead of failing."""
     cast = rows.select("*", *[F.col(f).cast("double").alias(f"_f_{f}") for f in features])
-    return VectorAssembler(inputCols=[f"_f_{f}" for f in features], outputCol="_features").transform(cast)
+    return VectorAssembler(
+        inputCols=[f"_f_{f}" for f in features], outputCol="_features", handleInvalid="keep" if keep_invalid else "error"
+    ).transform(cast)
+
+
+def complete(features: list[str]) -> Column:
+    """True when every feature is present (not NULL, not NaN)."""
+    cond = F.lit(True)
+    for f in features:
+        cond = cond & F.col(f).isNotNull() & ~F.isnan(F.col(f).cast("double"))
+    return cond
 
 
 def fit(rows: DataFrame, features: list[str], label: str = "loss_severity", seed: int = 42,
@@ -62,16 +73,22 @@ def fit(rows: DataFrame, features: list[str], label: str = "loss_severity", seed
 
 
 def score(model: DecisionTreeClassificationModel, rows: DataFrame, features: list[str],
-          bands: tuple[float, float] = STATION_BANDS) -> DataFrame:
-    """Rows with predicted class, P(MODERATE), P(HIGH), loss probability and risk band."""
-    out = model.transform(assemble(rows, features))
+          bands: tuple[float, float] = STATION_BANDS, keep_incomplete: bool = False) -> DataFrame:
+    """Rows with predicted class, P(MODERATE), P(HIGH), loss probability and risk band.
+
+    With ``keep_incomplete``, rows missing a feature stay, with NULL scores:
+    all rows go through the tree in one pass and the scores of incomplete rows
+    are masked, so scoring a whole grid needs no split and no join back.
+    """
+    out = model.transform(assemble(rows, features, keep_invalid=keep_incomplete))
+    ok = complete(features) if keep_incomplete else F.lit(True)
     p = vector_to_array(F.col("probability"))
     scored = out.select(
         *rows.columns,
-        label_name(F.col("prediction")).alias("loss_predicted"),
-        F.coalesce(F.try_element_at(p, F.lit(1)), F.lit(0.0)).alias("p_low"),
-        F.coalesce(F.try_element_at(p, F.lit(2)), F.lit(0.0)).alias("p_moderate"),
-        F.coalesce(F.try_element_at(p, F.lit(3)), F.lit(0.0)).alias("p_high"),
+        F.when(ok, label_name(F.col("prediction"))).alias("loss_predicted"),
+        F.when(ok, F.coalesce(F.try_element_at(p, F.lit(1)), F.lit(0.0))).alias("p_low"),
+        F.when(ok, F.coalesce(F.try_element_at(p, F.lit(2)), F.lit(0.0))).alias("p_moderate"),
+        F.when(ok, F.coalesce(F.try_element_at(p, F.lit(3)), F.lit(0.0))).alias("p_high"),
     )
     return scored.withColumn("loss_probability", risk_score(F.col("p_moderate"), F.col("p_high"))).withColumn(
         "risk_level", risk_band(F.col("loss_probability"), bands)

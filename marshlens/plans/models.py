@@ -360,32 +360,58 @@ def pixel_loss(spark: SparkSession, root: str) -> DataFrame:
     train = complete_cases(_pixel_station_rows(spark, root), PIXEL_FEATURES).filter(F.col("loss_severity").isNotNull())
     model = loss_tree.fit(train, PIXEL_FEATURES)
     cells = _cells(spark, root).select("row", "col", "lat", "lon", "marsh_type", *PIXEL_FEATURES)
-    complete = complete_cases(cells, PIXEL_FEATURES)
-    scored = loss_tree.score(model, complete, PIXEL_FEATURES, bands=PIXEL_BANDS).select(
-        "row", "col", "loss_probability", "risk_level"
-    )
-    incomplete = cells.join(complete.select("row", "col"), ["row", "col"], "left_anti").select(
-        "row", "col", F.lit(None).cast("double").alias("loss_probability"), F.lit(None).cast("string").alias("risk_level")
-    )
-    probs = scored.unionByName(incomplete)
-    return cells.select("row", "col", "lat", "lon", "marsh_type").join(probs, ["row", "col"])
+    # One map-only pass over the grid: cells missing a feature keep NULL scores.
+    scored = loss_tree.score(model, cells, PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
+    return scored.select("row", "col", "lat", "lon", "marsh_type", "loss_probability", "risk_level")
 
 
-def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
-    """Carbon and uncertainty of every grid cell from per-habitat GPs on the shared spectral features."""
+def _pixel_carbon_models(spark: SparkSession, root: str, min_stations: int) -> dict:
+    """Per-habitat GPs on the spectral features cells share with stations (habitats with enough stations)."""
     stations = _pixel_station_rows(spark, root).filter(F.col(CARBON_TARGET).isNotNull() & F.col("habitat").isNotNull())
     stations = complete_cases(stations, PIXEL_FEATURES)
     counts = {r["habitat"]: r["n"] for r in stations.groupBy("habitat").agg(F.count(F.lit(1)).alias("n")).collect()}
     eligible = [h for h, n in counts.items() if n >= min_stations]
-    models = gp.fit(stations.filter(F.col("habitat").isin(eligible)), PIXEL_FEATURES, CARBON_TARGET) if eligible else {}
-    cells = _cells(spark, root).select(
-        "row", "col", "marsh_type", lookup(HABITAT_GROUPS, F.col("marsh_type")).alias("habitat"), *PIXEL_FEATURES
+    return gp.fit(stations.filter(F.col("habitat").isin(eligible)), PIXEL_FEATURES, CARBON_TARGET) if eligible else {}
+
+
+def _carbon_flagged(cells: DataFrame, models: dict) -> DataFrame:
+    """Cells with GP mean, sd and the high-uncertainty flag.
+
+    The GP runs once per cell: its output is stored (lineage cut) before the
+    flag, which reads it twice (per-habitat cut-off, then a broadcast join of
+    one row per habitat).
+    """
+    from marshlens.session import cut_lineage
+
+    scored = cut_lineage(gp.predict(cells, models, group="habitat"))
+    return gp.high_uncertainty(scored, "habitat", "carbon_uncertainty")
+
+
+def _grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    return _cells(spark, root).select(
+        "row", "col", "lat", "lon", "marsh_type", lookup(HABITAT_GROUPS, F.col("marsh_type")).alias("habitat"),
+        *PIXEL_FEATURES,
     )
-    scored = gp.predict(cells, models, group="habitat")
-    flagged = gp.high_uncertainty(scored, "habitat", "carbon_uncertainty")
+
+
+def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
+    """Carbon and uncertainty of every grid cell from per-habitat GPs on the shared spectral features."""
+    flagged = _carbon_flagged(_grid_cells(spark, root), _pixel_carbon_models(spark, root, min_stations))
     return flagged.select("row", "col", "marsh_type", "carbon_predicted", "carbon_uncertainty", "high_uncertainty")
 
 
+def scored_grid(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
+    """Every grid cell with loss risk and carbon, in one chain over the cells (no join of two grids)."""
+    train = complete_cases(_pixel_station_rows(spark, root), PIXEL_FEATURES).filter(F.col("loss_severity").isNotNull())
+    tree = loss_tree.fit(train, PIXEL_FEATURES)
+    cells = loss_tree.score(tree, _grid_cells(spark, root), PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
+    cells = cells.select("row", "col", "lat", "lon", "marsh_type", "habitat", *PIXEL_FEATURES, "loss_probability",
+                         "risk_level")
+    flagged = _carbon_flagged(cells, _pixel_carbon_models(spark, root, min_stations))
+    return flagged.select("row", "col", "lat", "lon", "marsh_type", "loss_probability", "risk_level",
+                          "carbon_predicted", "carbon_uncertainty", "high_uncertainty")
+
+
 # --------------------------------------------------------------------------- explanation, selection, storage
 
 

@@ -83,11 +83,9 @@ def storm_impact_summary(spark: SparkSession, root: str) -> DataFrame:
 def scored_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every grid cell with its loss risk and carbon prediction (stored once per session)."""
     from marshlens.plans.common import materialised
-    from marshlens.plans.models import pixel_carbon, pixel_loss
+    from marshlens.plans.models import scored_grid
 
-    return materialised(spark, root, "scored_cells", lambda: pixel_loss(spark, root).join(
-        pixel_carbon(spark, root).drop("marsh_type"), ["row", "col"]
-    ))
+    return materialised(spark, root, "scored_cells", lambda: scored_grid(spark, root))
 
 
 def parcel_metrics(spark: SparkSession, root: str) -> DataFrame:
