@@ -20,6 +20,7 @@ from marshlens.operators import fusion, ground, profile
 from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
 from marshlens.plans.common import materialised, output_dir
+from marshlens.session import cut_lineage
 
 CARBON_TARGET = "carbon_stock"
 # Carbon features per habitat group: brackish marshes use four, the other groups eight.
@@ -253,7 +254,8 @@ def _score_carbon(models: dict, rows: DataFrame) -> DataFrame:
     keep = [c for c in rows.columns if c in set(feats) | {"station_id", "year", "month", "habitat", CARBON_TARGET}]
     scored = gp.predict(rows.select(*keep), models, group="habitat",
                         mean_col="carbon_stock_predicted", sd_col="carbon_stock_uncertainty")
-    return gp.high_uncertainty(scored, "habitat", "carbon_stock_uncertainty")
+    # Stored once, so the flag's cut-off and join do not run the Python scoring a second time.
+    return gp.high_uncertainty(cut_lineage(scored), "habitat", "carbon_stock_uncertainty")
 
 
 def carbon_rescore(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -381,8 +383,6 @@ def _carbon_flagged(cells: DataFrame, models: dict) -> DataFrame:
     flag, which reads it twice (per-habitat cut-off, then a broadcast join of
     one row per habitat).
     """
-    from marshlens.session import cut_lineage
-
     scored = cut_lineage(gp.predict(cells, models, group="habitat"))
     return gp.high_uncertainty(scored, "habitat", "carbon_uncertainty")
 
