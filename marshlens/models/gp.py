@@ -141,19 +141,25 @@ def _statistics(rows: DataFrame, group: str, features: list[str], target: str, s
             ])
 
     parts = rows.select(F.col(group).alias("_g"), *features, target).mapInPandas(partial, _stat_schema())
-    # Element-wise sums of the partial matrices, spread over reducers by position.
-    flat_a = parts.select("g", "li", F.posexplode("a").alias("pos", "v")).groupBy("g", "li", "pos").agg(F.sum("v").alias("v"))
-    flat_b = parts.select("g", "li", F.posexplode("b").alias("pos", "v")).groupBy("g", "li", "pos").agg(F.sum("v").alias("v"))
-    tot = parts.groupBy("g", "li").agg(F.sum("yy").alias("yy"), F.sum("n").alias("n"))
+    # Element-wise sums of the partial statistics, spread over reducers by position: A (m * m entries), then b (m),
+    # then y'y and n, so the Python pass runs once and one aggregate collects everything.
+    entries = F.concat("a", "b", F.array(F.col("yy"), F.col("n").cast("double")))
+    flat = parts.select("g", "li", F.posexplode(entries).alias("pos", "v")).groupBy("g", "li", "pos").agg(
+        F.sum("v").alias("v")
+    )
     out = {}
-    for r in tot.collect():
+    for r in flat.collect():
+        key, pos, v = (r["g"], r["li"]), r["pos"], r["v"]
         mz = len(z[r["g"]])
-        out[(r["g"], r["li"])] = {"A": np.zeros((mz, mz)), "b": np.zeros(mz), "yy": r["yy"], "n": r["n"]}
-    for r in flat_a.collect():
-        st = out[(r["g"], r["li"])]
-        st["A"].flat[r["pos"]] = r["v"]
-    for r in flat_b.collect():
-        out[(r["g"], r["li"])]["b"][r["pos"]] = r["v"]
+        st = out.setdefault(key, {"A": np.zeros((mz, mz)), "b": np.zeros(mz), "yy": 0.0, "n": 0})
+        if pos < mz * mz:
+            st["A"].flat[pos] = v
+        elif pos < mz * mz + mz:
+            st["b"][pos - mz * mz] = v
+        elif pos == mz * mz + mz:
+            st["yy"] = v
+        else:
+            st["n"] = int(round(v))
     params.unpersist()
     return out
 
