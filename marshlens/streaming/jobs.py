@@ -179,8 +179,12 @@ def stream_scene_ingest(
         good = good.withColumn("year", utc_year(F.col("sensed_at"))).withColumn("month", utc_month(F.col("sensed_at")))
         stored = _stored_scenes(spark, table, batch_id)
         if stored is not None:
-            months = good.select("year", "month").distinct()
-            seen = stored.join(months, ["year", "month"], "left_semi")
+            # The months a batch touches are few; naming them prunes the stored table's partitions statically.
+            months = [(r["year"], r["month"]) for r in good.select("year", "month").distinct().collect()]
+            touched = F.lit(False)
+            for y, m in months:
+                touched = touched | ((F.col("year") == y) & (F.col("month") == m))
+            seen = stored.filter(touched)
             cond = [good[c].eqNullSafe(seen[c]) for c in cols]
             good = good.join(seen, cond, "left_anti")
         good.write.mode("overwrite").partitionBy("year", "month").parquet(_batch_path(table, batch_id))
