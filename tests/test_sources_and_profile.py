@@ -157,3 +157,32 @@ def test_dataset_profile_matches_pandas(spark):
     assert got["marsh_type"]["distinct_values"] == pdf["marsh_type"].nunique()
     assert got["marsh_type"]["value_counts"] == "Fresh=3; NULL=1; Saline=1; fresh=1"
     assert got["year"]["value_counts"] == "2019=2; 2020=2; 2021=2"
+
+
+def test_dataset_profile_of_fused_table_matches_pandas(spark):
+    from tests.conftest import data_dir
+    from marshlens.plans import models
+
+    root = data_dir("sf0.01")
+    fused = models.fused_dataset_build(spark, root)
+    got = {r["column"]: r for r in models.dataset_profile(spark, root).collect()}
+    pdf = fused.toPandas()
+    assert list(got) == list(pdf.columns)
+    for c in pdf.columns:
+        col = pdf[c]
+        assert got[c]["rows"] == len(pdf)
+        assert got[c]["non_null"] == int(col.notna().sum()), c
+        if got[c]["mean_value"] is not None:
+            num = pd.to_numeric(col, errors="coerce").astype(float)
+            assert got[c]["min_value"] == pytest.approx(num.min())
+            assert got[c]["max_value"] == pytest.approx(num.max())
+            assert got[c]["mean_value"] == pytest.approx(num.mean())
+    assert got["station_id"]["distinct_values"] == pdf["station_id"].nunique()
+    for c in models.PROFILE_CATEGORIES:
+        if c not in pdf.columns:
+            continue
+        counts = pdf[c].astype(object).where(pdf[c].notna(), None).value_counts(dropna=False)
+        listed = dict(kv.split("=") for kv in got[c]["value_counts"].split("; "))
+        assert sum(int(v) for v in listed.values()) == len(pdf)
+        assert len(listed) == len(counts)
+        assert got[c]["distinct_values"] == pdf[c].nunique()
