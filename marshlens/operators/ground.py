@@ -68,8 +68,12 @@ def station_search(registry_keys: DataFrame, q: str) -> DataFrame:
     )
 
 
-def spatial_folds(stations: DataFrame, n_blocks: int = 5) -> DataFrame:
-    """Equal-width, right-closed latitude and longitude bins and the fold they give."""
+def spatial_folds(stations: DataFrame, n_blocks: int = 5, diagonal: bool = False) -> DataFrame:
+    """Equal-width, right-closed latitude and longitude bins and the fold they give.
+
+    The fold is ``(lat_bin * n + lon_bin) % n``, which reduces to the longitude
+    strip; ``diagonal`` uses ``(lat_bin + lon_bin) % n`` so folds mix both axes.
+    """
     located = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     bounds = located.agg(
         F.struct(
@@ -86,7 +90,8 @@ def spatial_folds(stations: DataFrame, n_blocks: int = 5) -> DataFrame:
 
     return located.select(
         "station_id", bin_of("lat").alias("lat_bin"), bin_of("lon").alias("lon_bin")
-    ).withColumn("fold", F.pmod(F.col("lat_bin") * n_blocks + F.col("lon_bin"), F.lit(n_blocks)).cast("int"))
+    ).withColumn("fold", F.pmod(F.col("lat_bin") * (1 if diagonal else n_blocks) + F.col("lon_bin"),
+                                F.lit(n_blocks)).cast("int"))
 
 
 # --------------------------------------------------------------------------- vegetation
@@ -128,15 +133,21 @@ def accretion_summary(plots: DataFrame) -> DataFrame:
     )
 
 
-def accretion_outliers_removed(summary: DataFrame, k: float = 1.5) -> DataFrame:
-    """Stations whose median lies at or below Q3 + k IQR of all station medians."""
+def accretion_outliers_removed(summary: DataFrame, k: float = 1.5, keep_nulls: bool = False) -> DataFrame:
+    """Stations whose median lies at or below Q3 + k IQR of all station medians.
+
+    Stations without a median fail the test and are dropped, unless ``keep_nulls``.
+    """
     q = summary.agg(
         F.struct(
             F.percentile("accretion_median", 0.25).alias("q1"), F.percentile("accretion_median", 0.75).alias("q3")
         )
     ).scalar()
     fence = q.getField("q3") + F.lit(k) * (q.getField("q3") - q.getField("q1"))
-    return summary.filter(F.col("accretion_median") <= fence).withColumn("upper_fence", fence)
+    passes = F.col("accretion_median") <= fence
+    if keep_nulls:
+        passes = passes | F.col("accretion_median").isNull()
+    return summary.filter(passes).withColumn("upper_fence", fence)
 
 
 def soil_means(samples: DataFrame, max_depth_cm: float = 10.0) -> DataFrame:

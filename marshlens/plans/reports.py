@@ -134,8 +134,11 @@ def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     return rp.prediction_summary(scored_cells(spark, root))
 
 
-def unmonitored_high_risk(spark: SparkSession, root: str, min_km: float = 5.0) -> DataFrame:
-    """High-risk parcels farther than ``min_km`` from every station, with the nearest distance."""
+def unmonitored_high_risk(spark: SparkSession, root: str, min_km: float = 5.0, metric: str = "planar_km") -> DataFrame:
+    """High-risk parcels farther than ``min_km`` from every station, with the nearest distance.
+
+    Distances are planar (degrees times 111 km) by default; ``metric="haversine_km"`` gives great-circle km.
+    """
     from marshlens.operators.spatial import nearest
     from marshlens.plans.spatial import located_stations
 
@@ -143,7 +146,7 @@ def unmonitored_high_risk(spark: SparkSession, root: str, min_km: float = 5.0) -
     near = nearest(
         high, located_stations(spark, root).select(F.col("station_id").alias("nearest_station_id"), "lat", "lon"),
         ["row", "col"], ("lat", "lon"), ("lat", "lon"), payload=["nearest_station_id"], order=["nearest_station_id"],
-        metric="planar_km", max_dist=None, dist_col="dist_to_nearest_station_km",
+        metric=metric, max_dist=None, dist_col="dist_to_nearest_station_km",
     )
     return near.filter(F.col("dist_to_nearest_station_km") > min_km).orderBy(
         F.col("loss_probability").desc(), "row", "col"

@@ -186,3 +186,24 @@ def test_dataset_profile_of_fused_table_matches_pandas(spark):
         assert sum(int(v) for v in listed.values()) == len(pdf)
         assert len(listed) == len(counts)
         assert got[c]["distinct_values"] == pdf[c].nunique()
+
+
+def test_outlier_fence_keeps_nulls_on_request(spark):
+    from marshlens.operators.ground import accretion_outliers_removed
+
+    rows = [("A", 1.0), ("B", 2.0), ("C", 3.0), ("D", 4.0), ("E", 100.0), ("F", None)]
+    df = spark.createDataFrame(rows, "station_id string, accretion_median double")
+    assert sorted(r[0] for r in accretion_outliers_removed(df).collect()) == ["A", "B", "C", "D"]
+    assert sorted(r[0] for r in accretion_outliers_removed(df, keep_nulls=True).collect()) == ["A", "B", "C", "D", "F"]
+
+
+def test_diagonal_folds_mix_both_axes(spark):
+    from marshlens.operators.ground import spatial_folds
+
+    rows = [(f"S{i}{j}", 29.0 + i, -92.0 + j) for i in range(5) for j in range(5)]
+    df = spark.createDataFrame(rows, "station_id string, lat double, lon double")
+    strips = {r["station_id"]: r["fold"] for r in spatial_folds(df).collect()}
+    mixed = {r["station_id"]: r for r in spatial_folds(df, diagonal=True).collect()}
+    assert all(strips[f"S{i}{j}"] == strips[f"S0{j}"] for i in range(5) for j in range(5))
+    assert all(r["fold"] == (r["lat_bin"] + r["lon_bin"]) % 5 for r in mixed.values())
+    assert len({mixed[f"S{i}0"]["fold"] for i in range(5)}) == 5
