@@ -40,7 +40,10 @@ def core_carbon(cores: DataFrame, surface_top_cm: float = 10.0) -> DataFrame:
         *both(F.avg, F.col("bd"), "bd"), *both(F.avg, F.col("om"), "om"), *both(F.avg, product, "cs"),
         F.mode(F.when(surface, F.col("hab")), True).alias("s_hab"), F.mode(F.col("hab"), True).alias("a_hab"),
     )
-    pick = lambda name: F.when(F.col("s_n") > 0, F.col(f"s_{name}")).otherwise(F.col(f"a_{name}"))
+
+    def pick(name: str) -> Column:
+        return F.when(F.col("s_n") > 0, F.col(f"s_{name}")).otherwise(F.col(f"a_{name}"))
+
     return per.select(
         "station_id",
         pick("bd").alias("bulk_density"),
