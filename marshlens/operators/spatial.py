@@ -6,8 +6,8 @@ radius and copied to the 3 x 3 neighbouring cells; each query point then joins
 on its own cell and keeps the closest candidate within the radius.  Every
 candidate within the radius is seen, so the answer is exact.
 
-* When the candidate side is small (its row count is checked first), the
-  cells are broadcast as arrays and the nearest is picked with higher-order
+* When the candidate side is small (its row count and estimated bytes are
+  checked first), the cells are broadcast as arrays and the nearest is picked with higher-order
   functions: the query side is never shuffled.
 * Otherwise both sides are shuffled on the cell; AQE splits skewed cells, and
   the per-point minimum reuses the join's partitioning (no second shuffle).
@@ -29,8 +29,9 @@ from marshlens.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, km_per_degre
 from marshlens.session import cut_lineage
 
 KM_PER_DEGREE_LAT = math.pi / 180.0 * EARTH_RADIUS_KM
-# Largest candidate side that is broadcast as per-cell arrays.
+# Largest candidate side that is broadcast as per-cell arrays: rows, and estimated bytes of the 3 x 3 copies.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 METRICS = ("planar_deg", "planar_km", "haversine_km")
 
@@ -134,6 +135,7 @@ def nearest(
     max_dist: float | None = None,
     dist_col: str = "dist",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Left rows with the payload of their nearest right row and its distance.
 
@@ -164,11 +166,22 @@ def nearest(
         "_pk", "_lat", "_lon", "_row", F.lit(None).cast("double").alias("_dist"),
         F.lit(None).cast(cands.select(F.struct(*fields).alias("s")).schema["s"].dataType).alias("_best"),
     )
+    # Estimated in-memory bytes of one candidate: 8 per number, the text length plus 8 per string, 16 otherwise.
+    types = dict(cands.dtypes)
+    row_bytes = F.lit(16)
+    for c in fields:
+        t = types[c]
+        if t == "string":
+            row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0)) + 8
+        else:
+            row_bytes = row_bytes + (8 if t in ("double", "float", "int", "bigint", "smallint", "tinyint") else 16)
     stats = (
-        cands.select(F.lit(0).alias("side"), F.col("_clat").alias("_lat"), F.col("_clon").alias("_lon"))
-        .unionByName(points.select(F.lit(1).alias("side"), "_lat", "_lon"))
+        cands.select(F.lit(0).alias("side"), F.col("_clat").alias("_lat"), F.col("_clon").alias("_lon"),
+                     row_bytes.cast("long").alias("_bytes"))
+        .unionByName(points.select(F.lit(1).alias("side"), "_lat", "_lon", F.lit(0).cast("long").alias("_bytes")))
         .agg(
             F.count_if(F.col("side") == 0).alias("n"),
+            F.sum("_bytes").alias("bytes"),
             F.min("_lat").alias("lat0"), F.max("_lat").alias("lat1"),
             F.min("_lon").alias("lon0"), F.max("_lon").alias("lon1"),
             F.max(F.abs("_lat")).alias("abs_lat"),
@@ -176,7 +189,8 @@ def nearest(
         .first()
     )
     n = stats["n"] or 0
-    small = n <= broadcast_max_rows
+    # Each candidate is copied to the 3 x 3 cells around its own before the per-cell arrays are broadcast.
+    small = n <= broadcast_max_rows and 9 * (stats["bytes"] or 0) <= broadcast_max_bytes
     if n == 0:
         found = points.select(
             "*", F.lit(None).cast("double").alias("_dist"), F.lit(None).cast(unplaced.schema["_best"].dataType).alias("_best")

@@ -1,5 +1,7 @@
 """Custom operators against brute force, exact solutions and planted signals, on small rows built here."""
 
+import contextlib
+import io
 import math
 import random
 
@@ -172,3 +174,23 @@ def test_tree_recovers_planted_rule(spark):
     for r in bands:
         p = r["loss_probability"]
         assert r["risk_level"] == ("LOW" if p <= 0.3 else "MODERATE" if p <= 0.6 else "HIGH")
+
+
+def test_nearest_byte_gate_picks_the_shuffle_path(spark):
+    left = spark.createDataFrame([(1, 29.1, -91.1), (2, 29.6, -90.4)], "id int, lat double, lon double")
+    right = spark.createDataFrame([("A" * 50, 29.0, -91.0), ("B" * 50, 29.5, -90.5)], "sid string, lat double, lon double")
+    by_rows = spatial.nearest(left, right, ["id"], ("lat", "lon"), ("lat", "lon"), payload=["sid"], order=["sid"],
+                              metric="planar_deg", max_dist=0.5)
+    by_bytes = spatial.nearest(left, right, ["id"], ("lat", "lon"), ("lat", "lon"), payload=["sid"], order=["sid"],
+                               metric="planar_deg", max_dist=0.5, broadcast_max_bytes=100)
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    # Only the broadcast path gathers each cell's candidates into an array.
+    assert "collect_list" in plan(by_rows) and "collect_list" not in plan(by_bytes)
+    assert sorted(map(tuple, by_rows.collect())) == sorted(map(tuple, by_bytes.collect()))
+    assert sorted(r["sid"][0] for r in by_bytes.collect()) == ["A", "B"]
