@@ -50,9 +50,14 @@ def storm_registry(storms: DataFrame) -> DataFrame:
 def storm_pairs(stations: DataFrame, storms: DataFrame) -> DataFrame:
     """(storm, station) pairs with the station within the storm's impact radius (haversine km)."""
     located = stations.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    bounds = storms.agg(
-        F.max("impact_radius_km").alias("r"), F.max(F.abs("landfall_lat")).alias("a")
-    ).first()
+    # One small aggregate gives the widest radius and the highest latitude of storms and stations alike.
+    none = F.lit(None).cast("double")
+    bounds = (
+        storms.select(F.col("impact_radius_km").cast("double").alias("r"), F.abs("landfall_lat").cast("double").alias("a"))
+        .unionByName(located.select(none.alias("r"), F.abs("lat").cast("double").alias("a")))
+        .agg(F.max("r").alias("r"), F.max("a").alias("a"))
+        .first()
+    )
     if bounds is None or bounds["r"] is None:
         return located.select(
             F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("year"), "station_id",
@@ -60,7 +65,7 @@ def storm_pairs(stations: DataFrame, storms: DataFrame) -> DataFrame:
         ).limit(0)
     radius = float(bounds["r"])
     lat_side = radius / KM_PER_DEGREE_LAT
-    abs_lat = max(float(bounds["a"]), float(located.agg(F.max(F.abs("lat"))).first()[0] or 0.0))
+    abs_lat = float(bounds["a"] or 0.0)
     lon_side = radius / km_per_degree_lon(abs_lat + lat_side)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     storm_cells = (
