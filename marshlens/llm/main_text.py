@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 #: Frequent function words of the languages that pages are expected in.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they "
-    "this to was we were which will with you "
+    "this to under was we were which will with you "
     "als am auf aus bei bin das dass dem den der des die du ein eine einem einen einer er es für hat ich im ist mit nach "
     "nicht noch nur oder sich sie sind so um und uns von war wie wir zu zum zur über "
     "au aux avec ce ces cette dans de du elle en est et il ils je la le les leur lui mais ne nous on ou par pas plus pour "

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marshlens.llm import decontamination, language_id, main_text, near_duplicates, packing, toxicity, url_filter, vector_search
+from marshlens.llm import (
+    decontamination, language_id, license_scan, main_text, near_duplicates, packing, token_counts, toxicity, url_filter,
+    vector_search,
+)
 from marshlens.llm.samples import held_out
 from marshlens.sources.tables import read_table
 
@@ -71,3 +74,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page, without menus, adverts, notices and the like."""
     found = main_text.extract_main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.find_notices(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens by document length, with totals for every context limit."""
+    return token_counts.length_histogram(read_table(spark, root, "documents", ["text"]))
