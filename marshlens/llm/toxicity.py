@@ -27,6 +27,8 @@ SIZES = (3, 4, 5)
 BITS = 18
 PRIOR = 200.0
 SCALE = 50.0
+#: Characters that are hashed at once; an n-gram takes some forty bytes meanwhile.
+CHARACTERS = 1 << 19
 
 
 def bags(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,10 +56,14 @@ class SubwordClassifier:
         if len(set(toxic)) < 2:
             return cls(np.zeros(1 << BITS, dtype=np.float32), 8.0 if share >= 1 else -8.0)
         random = np.random.default_rng(11)
-        found = [(b, w, o + part.start) for part in batches_of_text(texts) for b, w, o in [bags(texts[part])]]
-        buckets, weights = (np.concatenate([x[k] for x in found]) for k in (0, 1))
-        bounds = np.searchsorted(np.concatenate([x[2] for x in found]), np.arange(len(texts) + 1))
-        del found
+        held, counts = [], []
+        for part in batches_of_text(texts, CHARACTERS):
+            buckets, weights, owner = bags(texts[part])
+            held.append((buckets, weights))
+            counts.append(np.bincount(owner, minlength=part.stop - part.start))
+        buckets, weights = (np.concatenate([x[k] for x in held]) for k in (0, 1))
+        bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        del held
         target = np.asarray(toxic, dtype=np.float32)
         vectors = random.uniform(-0.1, 0.1, (1 << BITS, size)).astype(np.float32)
         steps = np.full(1 << BITS, 1e-8, dtype=np.float32)
@@ -103,7 +109,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            parts = [model.value(texts[part]) for part in batches_of_text(texts)]
+            parts = [model.value(texts[part]) for part in batches_of_text(texts, CHARACTERS)]
             yield batch.append_column("toxicity", pa.array(np.concatenate([np.empty(0), *parts]), pa.float64()))
 
     rows = docs.drop("toxicity")
