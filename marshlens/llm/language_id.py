@@ -26,6 +26,8 @@ from marshlens.llm.words import batches_of_text
 SIZES = (3, 4)
 BITS = 20
 UNKNOWN = "und"
+#: Characters that are hashed at once; an n-gram takes some forty bytes meanwhile.
+CHARACTERS = 1 << 19
 _LETTER = re.compile(r"[^\W\d_]")
 _SECOND = np.uint32(0x9E3779B1)
 
@@ -45,7 +47,7 @@ class LanguageFilters:
         for k, language in enumerate(self.languages):
             own = [t for t, x in zip(texts, languages) if x == language]
             seen = []
-            for part in batches_of_text(own):
+            for part in batches_of_text(own, CHARACTERS):
                 hashes, owner = ngram_hashes(own[part], SIZES)
                 seen.append((np.unique(owner.astype(np.uint64) << np.uint64(32) | hashes)).astype(np.uint32))
             grams, often = np.unique(np.concatenate(seen), return_counts=True)
@@ -83,7 +85,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample: int = 8_000)
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found = [filters.value(texts[part]) for part in batches_of_text(texts)]
+            found = [filters.value(texts[part]) for part in batches_of_text(texts, CHARACTERS)]
             languages = pa.array([x for languages, _ in found for x in languages], pa.string())
             scores = pa.array(np.concatenate([np.empty(0), *(s for _, s in found)]), pa.float64())
             yield batch.append_column("lang_pred", languages).append_column("lang_score", scores)
