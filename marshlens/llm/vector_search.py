@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 128
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 QUERY_BLOCK = 1 << 12
 FEWEST = 2_000
 
