@@ -148,7 +148,7 @@ def main_text(page: str | None) -> str:
     seen = None
     for i in range(len(blocks) - 1, -1, -1):
         seen = (i, first[i]) if first[i] is not None else seen
-        near = [x for x in (before[i], seen) if x is not None]
+        near = [x for x in (seen, before[i]) if x is not None]
         # A page without any decided block keeps its long ones.
         if min(near, key=lambda x: abs(x[0] - i))[1] if near else len(blocks[i].text) >= SHORT:
             kept.append(blocks[i].text)

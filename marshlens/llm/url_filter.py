@@ -89,21 +89,12 @@ def log_likelihood_difference(text: Column, accepted: Column, rejected: Column)
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
-    """The score that best parts ruled URLs kept for calibration: the mean of both classes' hit rates is largest."""
-    bins = scored.where("calibrates and verdict is not null").groupBy(
-        F.round(F.least(F.greatest("score", F.lit(-10.0)), F.lit(10.0)), 2).alias("score")).agg(
-        F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected"))
-    rows = sorted(bins.collect())  # one row per hundredth from -10 to 10 at most
-    accepted, rejected = sum(r["accepted"] for r in rows), sum(r["rejected"] for r in rows)
-    if not accepted or not rejected:
-        return 0.0
-    best, threshold, low, below = 0.0, 0.0, None, [0, 0]
-    for score, good, bad in [tuple(r) for r in rows]:
-        value = (1 - below[0] / accepted + below[1] / rejected) / 2
-        if low is not None and value > best:
-            best, threshold = value, (low + score) / 2
-        below, low = [below[0] + good, below[1] + bad], score
-    return threshold
+    """Midway between the worst accepted and the worst rejected of the URLs kept for calibration, outliers aside."""
+    def tail(verdict: str, share: float) -> Column:
+        return F.percentile_approx(F.when(F.col("verdict") == verdict, F.col("score")), share, 1000)
+
+    accepted, rejected = scored.where("calibrates").agg(tail("allow", 0.05), tail("block", 0.95)).first()
+    return 0.0 if accepted is None or rejected is None else (accepted + rejected) / 2
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

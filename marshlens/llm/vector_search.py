@@ -75,8 +75,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, share:
     sample = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * PIVOTS).collect()]
     sizes = [len(x) for x in sample]
     size = max(set(sizes), key=lambda n: (sizes.count(n), n), default=0)
-    distinct = list(dict.fromkeys(tuple(x) for x in sample if len(x) == size))
-    pivots = np.array(distinct[:PIVOTS]).reshape(-1, size)
+    distinct = list(dict.fromkeys(tuple(x) for x in sample if len(x) == size))[:PIVOTS]
+    pivots = np.array(distinct, dtype=np.float64).reshape(len(distinct), size)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     vectors, queries = (df.where(F.size("vector") == size) for df in (vectors, queries))
     blocks, parts = max(1, -(-vectors.count() // BLOCK)), max(1, -(-queries.count() // QUERY_BLOCK))

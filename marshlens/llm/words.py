@@ -88,9 +88,9 @@ def split_words(texts: Sequence[str | None], table: np.ndarray) -> Words:
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every `size` consecutive words, by the position of its first word."""
+    """Hash of every `size` consecutive words, by the position of its first word; none for a size of 0."""
     n = len(hashes) - size + 1
-    if n <= 0:
+    if size < 1 or n <= 0:
         return np.empty(0, dtype=np.uint64)
     out = np.full(n, np.uint64(size), dtype=np.uint64)
     for k in range(size):
