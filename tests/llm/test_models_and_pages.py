@@ -91,8 +91,8 @@ def test_url_rules_and_models(spark):
     found = {r.page_id: r for r in url_filter.judge_urls(pages, queries.SITE_RULES).collect()}
     assert [(found[i].host, found[i].path, found[i].rule) for i in range(len(expected))] == expected
     assert [found[i].verdict for i in range(2, 7)] == ["block", "block", "allow", "allow", "block"]
-    guessed = [found[i].verdict == ("allow" if "lib" in u else "block") for i, u in enumerate(urls) if u and ".net" in u]
-    assert np.mean(guessed) > 0.95
+    good, bad = ([found[i].score for i, u in enumerate(urls) if u and ".net" in u and w in u] for w in ("lib", "pills"))
+    assert np.mean(np.array(good)[:, None] > np.array(bad)) > 0.98
 
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
