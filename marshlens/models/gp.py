@@ -255,8 +255,7 @@ def predict(rows: DataFrame, models: dict[str, GPModel], group: str = "habitat",
                     mu, s = model.predict(x[ok])
                     idx = np.flatnonzero(sel)[ok]
                     mean[idx], sd[idx] = mu, s
-            pdf[mean_col] = np.where(np.isnan(mean), None, mean)
-            pdf[sd_col] = np.where(np.isnan(sd), None, sd)
+            pdf[mean_col], pdf[sd_col] = mean, sd
             yield pdf
 
     if not models:

@@ -389,10 +389,12 @@ def station_coverage(registry_keys: DataFrame, sources: dict[str, DataFrame]) ->
         part = df.select(F.lit(name).alias("source"), "station_id").filter(F.col("station_id").isNotNull())
         keyed = part if keyed is None else keyed.unionByName(part)
     keyed = keyed.distinct()
+    names = registry_keys.sparkSession.createDataFrame([(name,) for name in sources], "source string")
     reg = registry_keys.select("station_id").distinct().withColumn("in_registry", F.lit(True))
     joined = keyed.join(reg, "station_id", "left")
-    return joined.groupBy("source").agg(
+    counts = joined.groupBy("source").agg(
         F.count(F.lit(1)).alias("stations"),
         F.count_if(F.col("in_registry").isNotNull()).alias("matched"),
         F.count_if(F.col("in_registry").isNull()).alias("unmatched"),
     )
+    return names.join(F.broadcast(counts), "source", "left").na.fill(0)

@@ -48,7 +48,7 @@ def ndvi_distribution(cells: DataFrame) -> DataFrame:
     )
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("marsh_type", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("uf"))
-    whiskers = valid.join(fences, ["marsh_type"]).groupBy("marsh_type").agg(
+    whiskers = valid.join(F.broadcast(fences), ["marsh_type"]).groupBy("marsh_type").agg(
         F.min(F.when(F.col("ndvi") >= F.col("lf"), F.col("ndvi"))).alias("lower_whisker"),
         F.max(F.when(F.col("ndvi") <= F.col("uf"), F.col("ndvi"))).alias("upper_whisker"),
     )
@@ -210,15 +210,13 @@ def coastal_pixels(cells: DataFrame) -> DataFrame:
 def _seeded_rank_limit(df: DataFrame, band: Column, k: int, seed: int, key: list[str]) -> DataFrame:
     """Up to ``k`` rows per band, the ones with the smallest seeded hash of their key.
 
-    ``row_number() <= k`` is planned as a window group limit: each partition
+    ``row_number() <= k`` is planned as a window group limit if the session's
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` is at least k: each partition
     keeps only its k best rows per band before the shuffle, so a band's final
     task sees at most k rows per input partition.
     """
     from pyspark.sql import Window
 
-    spark = df.sparkSession
-    if int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")) < k:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(k))
     order = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in key]))
     w = Window.partitionBy("_band").orderBy(order, *key)
     return df.withColumn("_band", band).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k).drop("_rn")
@@ -271,21 +269,19 @@ def prediction_summary(cells: DataFrame) -> DataFrame:
 
 def unmonitored_summary(gaps: DataFrame) -> DataFrame:
     """Count, distance and carbon statistics and marsh shares of unmonitored high-risk cells."""
-    q = exact_quantiles(gaps.withColumn("_all", F.lit(1)), ["_all"], "dist_to_nearest_station_km", [0.5]).select(
-        "_all", F.col("q0").alias("median_distance_km")
-    )
-    qc = exact_quantiles(gaps.withColumn("_all", F.lit(1)), ["_all"], "carbon_MgC", [0.5]).select(
-        "_all", F.col("q0").alias("median_MgC")
-    )
+    def median(value: str) -> Column:
+        return exact_quantiles(gaps, [], value, [0.5]).select("q0").scalar()
+
     n = F.count(F.lit(1))
-    base = gaps.withColumn("_all", F.lit(1)).groupBy("_all").agg(
+    base = gaps.agg(
         n.alias("cells"), F.avg("dist_to_nearest_station_km").alias("mean_distance_km"),
         F.avg("carbon_MgC").alias("mean_MgC"), F.coalesce(F.sum("carbon_MgC"), F.lit(0.0)).alias("total_MgC"),
         F.try_divide(F.count_if(F.col("marsh_type") == "Brackish"), n).alias("brackish_share"),
         F.try_divide(F.count_if(F.col("marsh_type") == "Intermediate"), n).alias("intermediate_share"),
         F.count_if(F.col("loss_probability") == 1.0).alias("certain_loss_cells"),
     )
-    return base.join(q, "_all", "left").join(qc, "_all", "left").drop("_all")
+    return base.filter("cells > 0").select(
+        "*", median("dist_to_nearest_station_km").alias("median_distance_km"), median("carbon_MgC").alias("median_MgC"))
 
 
 def monitoring_gap(stations: DataFrame, parcels: DataFrame, gaps: DataFrame) -> DataFrame:

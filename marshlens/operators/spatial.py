@@ -253,9 +253,9 @@ def landcover_reclass(points: DataFrame) -> DataFrame:
 
 
 def pixel_marsh_type(cells: DataFrame, marsh_points: DataFrame, radius_deg: float = 0.005) -> DataFrame:
-    """Class of the nearest land-cover point within ``radius_deg``; otherwise banded NDVI."""
+    """Cells with the class of the nearest land-cover point within ``radius_deg``, otherwise banded NDVI."""
     near = nearest(
-        cells.select("row", "col", "lat", "lon", "ndvi"),
+        cells,
         marsh_points.select(
             "lat", "lon", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), F.col("marsh_type").alias("ccap_type")
         ),
@@ -264,7 +264,7 @@ def pixel_marsh_type(cells: DataFrame, marsh_points: DataFrame, radius_deg: floa
         metric="planar_deg", max_dist=radius_deg, dist_col="ccap_distance_deg",
     )
     return near.select(
-        "row", "col",
+        *cells.columns,
         F.coalesce(F.col("ccap_type"), marsh_from_ndvi(F.col("ndvi"), null_label="Unknown")).alias("marsh_type"),
         "ccap_distance_deg",
     )

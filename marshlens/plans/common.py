@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marshlens.session import checkpoint_dir, has_checkpoint_dir
 from marshlens.sources.tables import read_table
@@ -34,15 +35,32 @@ def output_dir(spark: SparkSession, name: str) -> str:
 _MATERIALISED: dict = {}
 
 
+def tables_version(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a Parquet file under the folder is added, removed or rewritten.  Reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(root)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+
+
+def written(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> DataFrame:
+    """Write a partitioned table and read it back with the columns it was written with, even if it has no rows."""
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialised(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """``build()`` computed once per session and table folder, with its lineage cut.
+    """``build()`` computed once per state of the tables, with its lineage cut.
 
     Shared inputs of several models (the fused table, the scored grid) are
-    stored once instead of being recomputed by every job that reads them.
+    stored once instead of being recomputed by every job that reads them.  When
+    a file of the folder changes, they are built anew and the old copy is let go.
     """
     from marshlens.session import cut_lineage
 
-    key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), name)
-    if key not in _MATERIALISED:
-        _MATERIALISED[key] = cut_lineage(build())
-    return _MATERIALISED[key]
+    key, version = (spark.sparkContext.applicationId, root.rstrip("/"), name), tables_version(spark, root)
+    known = _MATERIALISED.get(key)
+    if known is None or known[0] != version:
+        if known is not None:
+            known[1].unpersist()
+        _MATERIALISED[key] = known = (version, cut_lineage(build()))
+    return known[1]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marshlens.operators import cores as c
-from marshlens.plans.common import output_dir, table
+from marshlens.plans.common import output_dir, table, written
 from marshlens.plans.ground import soil_means, station_registry_clean
 
 
@@ -37,5 +37,4 @@ def carbon_label_sets(spark: SparkSession, root: str, out: str | None = None) ->
         station_registry_clean(spark, root), field_soil_sites(spark, root),
     )
     path = out or output_dir(spark, "carbon_label_sets")
-    labels.write.mode("overwrite").partitionBy("label_set").parquet(path)
-    return spark.read.parquet(path).select(*c.LABEL_COLUMNS)
+    return written(labels, path, ["label_set"], "overwrite").select(*c.LABEL_COLUMNS)

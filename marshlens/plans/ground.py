@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marshlens.functions.keys import hydro_station, sensor_type, station_key
 from marshlens.operators import ground as g
-from marshlens.plans.common import output_dir, table
+from marshlens.plans.common import output_dir, table, written
 
 
 def station_registry_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +38,7 @@ def habitat_split(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Stations by habitat group, written as one folder per group; returns the written table."""
     groups = g.habitat_groups(latest_marsh(spark, root))
     path = out or output_dir(spark, "habitat_split")
-    groups.write.mode("overwrite").partitionBy("habitat").parquet(path)
-    return spark.read.parquet(path).select("station_id", "marsh_type", "habitat")
+    return written(groups, path, ["habitat"], "overwrite").select("station_id", "marsh_type", "habitat")
 
 
 def accretion_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -173,6 +173,9 @@ def _cv_predictions(spark: SparkSession, root: str, n_blocks: int = 5) -> DataFr
         parts.append(loss_tree.score(model, test, loss_tree.LOSS_FEATURES).select(
             "station_id", "fold", "loss_severity", "loss_predicted", "p_low", "p_moderate", "p_high", "loss_probability"
         ))
+    if not parts:
+        return spark.createDataFrame([], "station_id string, fold int, loss_severity string, loss_predicted string, "
+                                         "p_low double, p_moderate double, p_high double, loss_probability double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -180,16 +183,20 @@ def _cv_predictions(spark: SparkSession, root: str, n_blocks: int = 5) -> DataFr
 
 
 def loss_cross_validation(spark: SparkSession, root: str, n_blocks: int = 5) -> DataFrame:
-    """Spatially blocked validation: F1 per fold, AUC where the fold has 2+ classes; mean and spread."""
-    pred = _cv_predictions(spark, root, n_blocks).persist()
+    """Spatially blocked validation: F1 per fold, AUC where the fold holds every trained class; mean and spread."""
+    pred = cut_lineage(_cv_predictions(spark, root, n_blocks))
+    classes = {r["fold"]: set(r["seen"]) for r in pred.groupBy("fold").agg(
+        F.collect_set("loss_severity").alias("seen")).collect()}
     per_fold = []
-    for f in [r["fold"] for r in pred.select("fold").distinct().collect()]:
+    for f, seen in sorted(classes.items()):
         part = pred.filter(F.col("fold") == f)
         f1 = metrics.macro_f1(part).select("f1_macro").first()[0]
         auc = None
-        if part.select("loss_severity").distinct().count() >= 2:
+        trained = set().union(*(s for other, s in classes.items() if other != f))
+        if len(seen) >= 2 and trained <= seen:
             auc = metrics.macro_auc(part).select("auc_macro_ovr").first()[0]
         per_fold.append((f, f1, auc))
+    pred.unpersist()
     table = spark.createDataFrame(per_fold, "fold int, f1 double, auc double")
     return table.agg(
         F.avg("f1").alias("f1_mean"), F.stddev_pop("f1").alias("f1_sd"),
@@ -294,44 +301,50 @@ def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _carbon_fold_predictions(spark: SparkSession, root: str, n_blocks: int = 5, min_train: int = 5,
-                             min_stations: int = 10) -> DataFrame:
-    """Leave-one-fold-out predictions per habitat; folds are spatial bins over the habitat's stations."""
-    rows = _carbon_rows(spark, root).persist()
-    full = fit_carbon(rows)
-    fixed = {h: (m.length, m.scale, m.noise) for h, m in full.items()}
-    parts = []
-    for habitat in full:
+                             min_stations: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Leave-one-fold-out predictions per habitat, and each habitat's stations with the reason if it has none.
+
+    Folds are spatial bins over the habitat's stations.  Each fold's model, hyperparameters included, is chosen on
+    the other folds alone.
+    """
+    rows = _carbon_rows(spark, root)
+    parts, habitats = [], []
+    for habitat in CARBON_FEATURES:
         data = _complete_for(rows, habitat)
-        if data.count() < min_stations:
+        stations = data.count()
+        few = stations < min_stations
+        habitats.append((habitat, stations, f"fewer than {min_stations} complete stations" if few else None))
+        if few:
             continue
         folds = ground.spatial_folds(data.select("station_id", "lat", "lon"), n_blocks).select("station_id", "fold")
-        data = data.join(folds, "station_id").persist()
+        data = cut_lineage(data.join(folds, "station_id"))
         for f in range(n_blocks):
             train, test = data.filter(F.col("fold") != f), data.filter(F.col("fold") == f)
             if train.count() < min_train or test.isEmpty():
                 continue
-            models = gp.fit(train, CARBON_FEATURES[habitat], CARBON_TARGET, group="habitat", fixed={habitat: fixed[habitat]})
+            models = gp.fit(train, CARBON_FEATURES[habitat], CARBON_TARGET, group="habitat")
             pred = gp.predict(test.select("station_id", "habitat", "fold", CARBON_TARGET, *CARBON_FEATURES[habitat]),
                               models, group="habitat", mean_col="yhat", sd_col="sd")
             parts.append(pred.select("habitat", "fold", "station_id", F.col(CARBON_TARGET).alias("y"), "yhat"))
-    if not parts:
-        return spark.createDataFrame([], "habitat string, fold int, station_id string, y double, yhat double")
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "habitat string, fold int, station_id string, y double, yhat double")
+    for p in parts:
         out = out.unionByName(p)
-    return out
+    return out, spark.createDataFrame(habitats, "habitat string, stations long, skipped string")
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """R2 and RMSE of carbon predictions per habitat and validation fold."""
-    return metrics.regression_metrics(_carbon_fold_predictions(spark, root), ["habitat", "fold"])
+    """R2 and RMSE of carbon predictions per habitat and validation fold.
+
+    A habitat with too few stations has one row that says so in `skipped`.
+    """
+    pred, habitats = _carbon_fold_predictions(spark, root)
+    return metrics.regression_metrics(pred, ["habitat", "fold"]).join(F.broadcast(habitats), "habitat", "right")
 
 
 def carbon_cross_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and population sd over folds of R2 and RMSE, per habitat."""
-    per_fold = metrics.regression_metrics(_carbon_fold_predictions(spark, root), ["habitat", "fold"])
-    return per_fold.groupBy("habitat").agg(
-        F.count(F.lit(1)).alias("folds"), F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_sd"),
+    """Mean and population sd over folds of R2 and RMSE, per habitat; habitats left out say why in `skipped`."""
+    return regression_metrics(spark, root).groupBy("habitat", "stations", "skipped").agg(
+        F.count("fold").alias("folds"), F.avg("r2").alias("r2_mean"), F.stddev_pop("r2").alias("r2_sd"),
         F.avg("rmse").alias("rmse_mean"), F.stddev_pop("rmse").alias("rmse_sd"),
     )
 
@@ -349,12 +362,9 @@ def _pixel_station_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
-    from marshlens.plans.raster import raster_to_pixels
-    from marshlens.plans.spatial import pixel_marsh_type
+    from marshlens.plans.spatial import typed_cells
 
-    return materialised(spark, root, "cells", lambda: raster_to_pixels(spark, root).join(
-        pixel_marsh_type(spark, root).select("row", "col", "marsh_type"), ["row", "col"]
-    ))
+    return materialised(spark, root, "cells", lambda: typed_cells(spark, root))
 
 
 def pixel_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +425,7 @@ def scored_grid(spark: SparkSession, root: str, min_stations: int = 5) -> DataFr
 # --------------------------------------------------------------------------- explanation, selection, storage
 
 
-def feature_importance(spark: SparkSession, root: str, background_rows: int = 20) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Shapley-value ranking of each habitat model's features over all its training stations."""
     from marshlens.models import explain
 
@@ -427,12 +437,7 @@ def feature_importance(spark: SparkSession, root: str, background_rows: int = 20
     train = parts[0]
     for p in parts[1:]:
         train = train.unionByName(p)
-    # A fixed background sample per habitat: the rows with the smallest key hash.
-    background = {}
-    for h, m in models.items():
-        bg = train.filter(F.col("habitat") == h).orderBy(F.xxhash64("station_id"), "station_id").limit(background_rows)
-        background[h] = bg.select(*m.features).toPandas().to_numpy(dtype=float)
-    values = explain.coalition_values(train, models, background)
+    values = explain.coalition_values(train, models, explain.background_means(train, models))
     return explain.feature_ranking(explain.shapley_values(values, models))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marshlens.operators import reports as rp
 from marshlens.plans.cores import station_carbon
 from marshlens.plans.ground import latest_marsh, station_registry_clean
-from marshlens.plans.raster import raster_to_pixels
-from marshlens.plans.spatial import pixel_marsh_type
+from marshlens.plans.spatial import typed_cells
+from marshlens.session import cut_lineage
 
 
 def carbon_by_marsh(spark: SparkSession, root: str) -> DataFrame:
@@ -21,10 +21,8 @@ def carbon_color_layer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ndvi_distribution(spark: SparkSession, root: str) -> DataFrame:
-    cells = raster_to_pixels(spark, root).select("row", "col", "ndvi").join(
-        pixel_marsh_type(spark, root).select("row", "col", "marsh_type"), ["row", "col"]
-    )
-    return rp.ndvi_distribution(cells)
+    # Stored once: the quartiles read the cells several times, and each would search the land-cover points again.
+    return rp.ndvi_distribution(cut_lineage(typed_cells(spark, root).select("marsh_type", "ndvi")))
 
 
 # --------------------------------------------------------------------------- stations
@@ -121,10 +119,10 @@ def capped_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geojson_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """High-risk cells (capped sample) written as GeoJSON features, one per line; returns the written lines."""
+    """All high-risk cells written as GeoJSON features, one per line; returns the written lines."""
     from marshlens.plans.common import output_dir
 
-    features = rp.geojson_features(capped_sample(spark, root))
+    features = rp.geojson_features(scored_cells(spark, root).filter(F.col("loss_probability") > rp.HIGH_RISK))
     path = out or output_dir(spark, "geojson_export")
     features.select("feature").write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "feature")

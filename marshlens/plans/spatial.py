@@ -15,10 +15,15 @@ def landcover_reclass(spark: SparkSession, root: str) -> DataFrame:
     return sp.landcover_reclass(table(spark, root, "landcover_points"))
 
 
-def pixel_marsh_type(spark: SparkSession, root: str) -> DataFrame:
+def typed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every prediction cell with its bands and marsh type, from one pass over the grid."""
     return sp.pixel_marsh_type(raster_to_pixels(spark, root), landcover_reclass(spark, root))
 
 
+def pixel_marsh_type(spark: SparkSession, root: str) -> DataFrame:
+    return typed_cells(spark, root).select("row", "col", "marsh_type", "ccap_distance_deg")
+
+
 def located_stations(spark: SparkSession, root: str) -> DataFrame:
     return station_registry_clean(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 

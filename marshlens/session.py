@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Samples keep up to 5,000 rows per band; each partition then sends no more than those.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
 }
 
 

@@ -11,20 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GROUND_TABLES = (
-    "station_registry", "veg_surveys", "accretion_plots", "soil_samples", "land_water", "hydro_yearly",
-)
-IMAGE_TABLES = ("scene_pixels", "grid_strips", "landcover_points")
-CORE_TABLES = ("core_increments", "habitat_history", "storm_tracks")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def stream_path(root: str, name: str) -> str:
-    """Path pattern a file stream reads for a table: its Parquet folder, or a single Parquet file."""
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    """Path pattern a file stream reads for a table, whether that is a folder or a single Parquet file.
+
+    A stream takes a single file only by a pattern; this one matches the table's own name and nothing else.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -37,12 +33,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 def nan_to_null(c: Column) -> Column:
     """NULL for NaN, the value otherwise (Spark orders NaN above every number)."""
     return F.when(~F.isnan(c), c)
-
-
-def clean_doubles(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating column."""
-    cols = [
-        nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)

@@ -11,13 +11,15 @@ job rewrites a whole table per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marshlens.functions.timeparts import utc_month, utc_year
 from marshlens.operators.ground import HYDRO_MEANS, hydro_rows
 from marshlens.functions.keys import strip_ws
+from marshlens.session import cut_lineage
 
 HYDRO_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -47,6 +49,19 @@ SCENE_SCHEMA = T.StructType([
 ])
 
 
+BUCKETS = 64
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, or no rows if its folder doesn't exist.  Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run(writer, trigger_once: bool = True):
     query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
     query.awaitTermination()
@@ -106,9 +121,9 @@ def stream_latest_upsert(
 ):
     """Merge arriving hydrology rows into a table of the latest received row per (sensor, year).
 
-    Each batch keeps, per key, its own newest row and writes it to
-    ``target/batch=<id>``; readers take the newest ``received_at`` per key
-    over all batches, so merging is order-free and re-applying rows is a no-op.
+    The table is split into buckets by station.  A batch is merged with the stored
+    rows of the buckets it touches and only those are rewritten, so the table
+    always holds one row per key, and re-applying rows changes nothing.
     """
     reader = spark.readStream.schema(HYDRO_SCHEMA)
     if max_files_per_trigger:
@@ -116,7 +131,13 @@ def stream_latest_upsert(
     rows = reader.parquet(source).withColumn("station_id", strip_ws(F.col("station_id")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest_per_key(batch).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+        batch = cut_lineage(newest_per_key(batch).withColumn("bucket", _bucket(F.col("station_id"))))
+        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        stored = read_latest(spark, target, batch.schema).filter(F.col("bucket").isin(touched))
+        merged = newest_per_key(stored.unionByName(batch)).withColumn("bucket", _bucket(F.col("station_id")))
+        # Stored apart first, since the folders that it reads are the ones it replaces.
+        cut_lineage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket").parquet(target)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer)
@@ -132,8 +153,13 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    return newest_per_key(spark.read.parquet(target).drop("batch"))
+def _bucket(station_id: Column) -> Column:
+    return F.pmod(F.xxhash64(station_id), F.lit(BUCKETS)).cast("int")
+
+
+def read_latest(spark: SparkSession, target: str, schema: T.StructType = HYDRO_SCHEMA) -> DataFrame:
+    """The maintained table; no rows if nothing has been merged yet."""
+    return read_if_there(spark, target, schema)
 
 
 # --------------------------------------------------------------------------- scene ingestion
@@ -177,16 +203,14 @@ def stream_scene_ingest(
         batch.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         good = batch.filter(F.col("reason").isNull()).select(*cols).distinct()
         good = good.withColumn("year", utc_year(F.col("sensed_at"))).withColumn("month", utc_month(F.col("sensed_at")))
-        stored = _stored_scenes(spark, table, batch_id)
-        if stored is not None:
-            # The months a batch touches are few; naming them prunes the stored table's partitions statically.
-            months = [(r["year"], r["month"]) for r in good.select("year", "month").distinct().collect()]
-            touched = F.lit(False)
-            for y, m in months:
-                touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-            seen = stored.filter(touched)
-            cond = [good[c].eqNullSafe(seen[c]) for c in cols]
-            good = good.join(seen, cond, "left_anti")
+        # The months a batch touches are few; naming them prunes the stored table's partitions statically.
+        months = [(r["year"], r["month"]) for r in good.select("year", "month").distinct().collect()]
+        touched = F.lit(False)
+        for y, m in months:
+            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
+        seen = read_if_there(spark, table, STORED_SCENES).filter((F.col("batch") < batch_id) & touched)
+        cond = [good[c].eqNullSafe(seen[c]) for c in cols]
+        good = good.join(seen, cond, "left_anti")
         good.write.mode("overwrite").partitionBy("year", "month").parquet(_batch_path(table, batch_id))
         batch.unpersist()
 
@@ -194,16 +218,8 @@ def stream_scene_ingest(
     return _run(writer)
 
 
-def _stored_scenes(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.option("basePath", table).parquet(table)
-    except Exception:
-        return None
-    if "batch" not in stored.columns:
-        return None
-    return stored.filter(F.col("batch") < batch_id)
+STORED_SCENES = T.StructType([*SCENE_SCHEMA.fields, *(T.StructField(k, T.IntegerType()) for k in ("year", "month", "batch"))])
 
 
 def read_scenes(spark: SparkSession, table: str) -> DataFrame:
-    cols = [f.name for f in SCENE_SCHEMA.fields]
-    return spark.read.parquet(table).select(*cols, F.col("year").cast("int"), F.col("month").cast("int"))
+    return read_if_there(spark, table, STORED_SCENES).drop("batch")
