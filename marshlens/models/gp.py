@@ -147,19 +147,13 @@ def _statistics(rows: DataFrame, group: str, features: list[str], target: str, s
     flat = parts.select("g", "li", F.posexplode(entries).alias("pos", "v")).groupBy("g", "li", "pos").agg(
         F.sum("v").alias("v")
     )
+    # One array per group and length scale reaches the driver, of m * m + m + 2 numbers.
+    sums = flat.groupBy("g", "li").agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("sums")).select(
+        "g", "li", F.col("sums.v").alias("sums"))
     out = {}
-    for r in flat.collect():
-        key, pos, v = (r["g"], r["li"]), r["pos"], r["v"]
-        mz = len(z[r["g"]])
-        st = out.setdefault(key, {"A": np.zeros((mz, mz)), "b": np.zeros(mz), "yy": 0.0, "n": 0})
-        if pos < mz * mz:
-            st["A"].flat[pos] = v
-        elif pos < mz * mz + mz:
-            st["b"][pos - mz * mz] = v
-        elif pos == mz * mz + mz:
-            st["yy"] = v
-        else:
-            st["n"] = int(round(v))
+    for r in sums.collect():
+        mz, v = len(z[r["g"]]), np.array(r["sums"])
+        out[(r["g"], r["li"])] = {"A": v[:mz * mz].reshape(mz, mz), "b": v[mz * mz:-2], "yy": v[-2], "n": int(round(v[-1]))}
     params.unpersist()
     return out
 

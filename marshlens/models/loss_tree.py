@@ -10,7 +10,6 @@ built-in expressions.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -32,7 +31,9 @@ LOSS_FEATURES = [
 
 
 def label_index(c: Column) -> Column:
-    return F.when(c == "LOW", 0.0).when(c == "MODERATE", 1.0).when(c == "HIGH", 2.0)
+    """Class number of a severity label; that of a 0/1 label is the label itself."""
+    return F.when(c.cast("string") == "LOW", 0.0).when(c.cast("string") == "MODERATE", 1.0).when(c.cast("string") == "HIGH", 2.0).otherwise(
+        c.try_cast("double"))
 
 
 def label_name(i: Column) -> Column:
@@ -95,6 +96,15 @@ def score(model: DecisionTreeClassificationModel, rows: DataFrame, features: lis
     )
 
 
+def score_flag(model: DecisionTreeClassificationModel, rows: DataFrame, features: list[str]) -> DataFrame:
+    """Rows with the probability of a 0/1 label, clipped to [0.02, 0.97], and its risk band; NULL if a feature is missing."""
+    out = model.transform(assemble(rows, features, keep_invalid=True))
+    p = F.coalesce(F.try_element_at(vector_to_array(F.col("probability")), F.lit(2)), F.lit(0.0))
+    clipped = F.when(complete(features), F.least(F.greatest(p, F.lit(0.02)), F.lit(0.97)))
+    return out.select(*rows.columns, clipped.alias("loss_probability")).withColumn(
+        "risk_level", risk_band(F.col("loss_probability")))
+
+
 # --------------------------------------------------------------------------- persistence
 
 
@@ -158,7 +168,3 @@ def decision_rules(spark: SparkSession, path: str, scored: DataFrame) -> DataFra
         F.coalesce("rows_covered", F.lit(0)).alias("rows_covered"),
         F.try_divide(F.coalesce("rows_covered", F.lit(0)), total).alias("coverage"),
     )
-
-
-def features_json(features: list[str]) -> str:
-    return json.dumps(features)

@@ -40,6 +40,28 @@ def raster_to_pixels(strips: DataFrame, bands: list[str] = GRID_BANDS) -> DataFr
     return flat.filter(any_valid).select("row", "col", lat.alias("lat"), lon.alias("lon"), *present)
 
 
+def carbon_map_clip(strips: DataFrame, box: dict, x0: float = 200_000.0, y0: float = 860_000.0,
+                    size: float = 100.0) -> DataFrame:
+    """Cells of an EPSG:5070 strip map with a value above zero and a centre inside a lon/lat box, edges included.
+
+    Strips wholly outside the box's envelope in metres are dropped before they are unpacked.
+    """
+    env = albers_box(box)
+    y = F.lit(y0) - size * (F.col("row") + 0.5)
+    left = F.lit(x0) + size * F.col("col0")
+    near = strips.filter(y.between(env["y_min"] - size, env["y_max"] + size) & (left <= env["x_max"] + size)
+                         & (left + size * F.size("carbon") >= env["x_min"] - size))
+    cells = near.select("row", "col0", F.posexplode("carbon").alias("i", "carbon")).filter(
+        F.col("carbon").isNotNull() & ~F.isnan("carbon") & (F.col("carbon") > 0))
+    cells = cells.select(F.col("row").cast("int"), (F.col("col0") + F.col("i")).cast("int").alias("col"),
+                         F.col("carbon").cast("double"))
+    lon, lat = from_albers(F.lit(x0) + size * (F.col("col") + 0.5), y)
+    # Unpacked from an array, so that the box filter reads the projected centre instead of projecting it again.
+    placed = cells.select("row", "col", "carbon", F.inline(F.array(F.struct(lat.alias("lat"), lon.alias("lon")))))
+    return placed.select("row", "col", "lat", "lon", "carbon").filter(
+        F.col("lon").between(box["lon_min"], box["lon_max"]) & F.col("lat").between(box["lat_min"], box["lat_max"]))
+
+
 def pixels_to_raster(cells: DataFrame, bands: list[str] = GRID_BANDS, width: int = STRIP_WIDTH) -> DataFrame:
     """Cells back to strips of ``width`` floats per band; missing cells and values are -9999."""
     present = [b for b in bands if b in cells.columns]

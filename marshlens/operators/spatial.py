@@ -268,3 +268,31 @@ def pixel_marsh_type(cells: DataFrame, marsh_points: DataFrame, radius_deg: floa
         F.coalesce(F.col("ccap_type"), marsh_from_ndvi(F.col("ndvi"), null_label="Unknown")).alias("marsh_type"),
         "ccap_distance_deg",
     )
+
+
+def refresh_marsh_type(cells: DataFrame, survey: DataFrame, radius_deg: float = 0.001) -> DataFrame:
+    """Typed cells with the class of the nearest surveyed marsh point within ``radius_deg``, else their own type."""
+    points = landcover_reclass(survey).select(
+        "lat", "lon", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), "ccap_class",
+        F.col("marsh_type").alias("surveyed"))
+    near = nearest(
+        cells, points, ["row", "col"], ("lat", "lon"), ("lat", "lon"), payload=["surveyed"],
+        order=["p_lat", "p_lon", "ccap_class"], metric="planar_deg", max_dist=radius_deg, dist_col="ccap_distance_deg")
+    return near.select("row", "col", F.col("marsh_type").alias("marsh_type_before"),
+                       F.coalesce("surveyed", "marsh_type").alias("marsh_type"), "ccap_distance_deg")
+
+
+def landcover_change(surveys: DataFrame, before: int, after: int) -> DataFrame:
+    """One row per point of either survey with its class in both; of repeated rows the smallest counts, nulls last."""
+    row = F.struct(F.col("ccap_class").isNull(), "ccap_class", "lat", "lon")
+
+    def smallest(year: int) -> Column:
+        return F.min(F.when(F.col("survey_year") == year, row))
+
+    points = surveys.filter(F.col("survey_year").isin(before, after)).groupBy("point_id").agg(
+        smallest(before).alias("old"), smallest(after).alias("new"))
+    old, new = F.col("old.ccap_class"), F.col("new.ccap_class")
+    return points.select(
+        "point_id", F.coalesce("new.lat", "old.lat").alias("lat"), F.coalesce("new.lon", "old.lon").alias("lon"),
+        old.alias("class_before"), new.alias("class_after"), lookup(LANDCOVER_CLASSES, old).alias("marsh_before"),
+        lookup(LANDCOVER_CLASSES, new).alias("marsh_after"), (old != new).alias("changed"))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from marshlens.functions.keys import hydro_station, sensor_type, station_key
 from marshlens.operators import ground as g
 from marshlens.plans.common import output_dir, table, written
+from marshlens.session import cut_lineage
+from marshlens.sources.exports import typed_hydrology
+from marshlens.sources.files import write_table
 
 
 def station_registry_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -113,3 +116,13 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
         ),
     }
     return g.station_coverage(station_registry_clean(spark, root), sources)
+
+
+def hydro_export_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """CSV downloads of yearly hydrology as a typed table; unusable records are written apart with the reason."""
+    rows = cut_lineage(typed_hydrology(table(spark, root, "hydro_exports")))
+    path = out or output_dir(spark, "hydro_export_load")
+    write_table(rows.filter(F.col("reason").isNotNull()), f"{path}/quarantine")
+    good = rows.filter(F.col("reason").isNull()).drop("reason")
+    write_table(good, f"{path}/hydrology")
+    return spark.read.schema(good.schema).parquet(f"{path}/hydrology")

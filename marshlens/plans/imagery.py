@@ -32,7 +32,9 @@ def band_stack(spark: SparkSession, root: str, year: int = 2023, month: int = 7)
     """One month's composite bands resampled onto the 100 m grid (source pixel holding each centre)."""
     cells = raster_to_pixels(spark, root)
     srow, scol = scene_cell(F.col("lat"), F.col("lon"))
-    comp = im.composite_for_month(table(spark, root, "scene_pixels"), year, month).select(
+    # Three scene pixels fit along a grid cell and the centre lies in the middle one, so the others are never read.
+    middle = (F.col("row") % 3 == 1) & (F.col("col") % 3 == 1)
+    comp = im.composite_for_month(table(spark, root, "scene_pixels").filter(middle), year, month).select(
         F.col("row").alias("srow"), F.col("col").alias("scol"), "ndvi", "ndwi", "evi", "b8", "b11", "b12"
     )
     target = cells.select("row", "col", srow.alias("srow"), scol.alias("scol"), "elevation")

@@ -349,6 +349,36 @@ def carbon_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Features of the fallback models: none comes from soil samples, the severity label or a target.
+FALLBACK_LOSS_FEATURES = [f for f in loss_tree.LOSS_FEATURES if f not in ("bulk_density", "percent_organic")]
+FALLBACK_ACCRETION_FEATURES = ["tidal_amplitude_annual_mean", "elevation_m", "flood_depth_annual_mean",
+                               "salinity_annual_mean", "NDVI", "EVI"]
+
+
+def fallback_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stations scored without severity labels and soil samples: from whether they ever lost land and their accretion."""
+    observed = imagery.station_month_spectra(spark, root).select("station_id").distinct().join(
+        pg.loss_history(spark, root).select("station_id", "ever_lost_land"), "station_id", "left").join(
+        pg.accretion_summary(spark, root).select("station_id", "accretion_median"), "station_id", "left")
+    latest = latest_record(_feature_rows(spark, root)).drop("ever_lost_land", "accretion_median", "habitat", "marsh_type")
+    habitat = pg.latest_marsh(spark, root).select("station_id", lookup(HABITAT_GROUPS, F.col("marsh_type")).alias("habitat"))
+    rows = cut_lineage(observed.join(latest, "station_id", "left").join(habitat, "station_id", "left"))
+
+    labelled = complete_cases(rows, FALLBACK_LOSS_FEATURES).filter(F.col("ever_lost_land").isNotNull())
+    if labelled.isEmpty():
+        scored = rows.withColumns({"loss_probability": F.lit(None).cast("double"), "risk_level": F.lit(None).cast("string")})
+    else:
+        tree = loss_tree.fit(labelled, FALLBACK_LOSS_FEATURES, label="ever_lost_land")
+        scored = loss_tree.score_flag(tree, rows, FALLBACK_LOSS_FEATURES)
+    known = complete_cases(rows, [*FALLBACK_ACCRETION_FEATURES, "accretion_median"]).filter(F.col("habitat").isNotNull())
+    models = gp.fit(known, FALLBACK_ACCRETION_FEATURES, "accretion_median", group="habitat")
+    scored = scored.select("station_id", "ever_lost_land", "loss_probability", "risk_level", "accretion_median", "habitat",
+                           *FALLBACK_ACCRETION_FEATURES)
+    return gp.predict(scored, models, mean_col="accretion_predicted", sd_col="accretion_uncertainty").select(
+        "station_id", F.col("ever_lost_land").cast("int"), "loss_probability", "risk_level", "accretion_median",
+        "accretion_predicted", "accretion_uncertainty")
+
+
 # --------------------------------------------------------------------------- grid cells
 
 

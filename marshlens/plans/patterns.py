@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marshlens.operators import patterns as pt
-from marshlens.plans.ground import hydro_station_year, latest_marsh, loss_severity
+from marshlens.plans.ground import (
+    accretion_summary, flooded_summary, hydro_station_summary, hydro_station_year, latest_marsh, loss_severity,
+    station_registry_clean,
+)
 from marshlens.plans.imagery import station_month_spectra
 
 
@@ -14,6 +17,19 @@ def station_year_baskets(spark: SparkSession, root: str) -> DataFrame:
     return pt.station_year_baskets(hydro_station_year(spark, root), latest_marsh(spark, root), loss_severity(spark, root))
 
 
+def station_month_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """One basket per station and month of all nine conditions, for monthly land-loss patterns."""
+    return pt.station_month_baskets(station_month_spectra(spark, root), [
+        hydro_station_summary(spark, root).select(
+            "station_id", "flood_depth_annual_mean", "salinity_annual_mean", "tidal_amplitude_annual_mean"),
+        latest_marsh(spark, root).select("station_id", "marsh_type"),
+        loss_severity(spark, root).select("station_id", "loss_severity"),
+        accretion_summary(spark, root).select("station_id", "accretion_median"),
+        station_registry_clean(spark, root).select("station_id", "elevation_m"),
+        flooded_summary(spark, root).select("station_id", "percent_flooded"),
+    ])
+
+
 def item_matrix(spark: SparkSession, root: str) -> DataFrame:
     return pt.item_matrix(station_year_baskets(spark, root))
 

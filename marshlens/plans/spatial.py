@@ -24,6 +24,17 @@ def pixel_marsh_type(spark: SparkSession, root: str) -> DataFrame:
     return typed_cells(spark, root).select("row", "col", "marsh_type", "ccap_distance_deg")
 
 
+def marsh_type_refresh(spark: SparkSession, root: str, survey_year: int = 2016) -> DataFrame:
+    """Every cell's marsh type, updated where a newer land-cover survey has a marsh point within 0.001 degrees."""
+    survey = table(spark, root, "landcover_surveys").filter(F.col("survey_year") == survey_year)
+    return sp.refresh_marsh_type(typed_cells(spark, root).select("row", "col", "lat", "lon", "marsh_type"), survey)
+
+
+def landcover_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each land-cover point's class in the 2010 and 2016 surveys and whether it changed."""
+    return sp.landcover_change(table(spark, root, "landcover_surveys"), 2010, 2016)
+
+
 def located_stations(spark: SparkSession, root: str) -> DataFrame:
     return station_registry_clean(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
