@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marshlens.functions.geo import STRIP_WIDTH, pred_cell_center
-from marshlens.functions.projection import albers_box, from_albers
+from marshlens.functions.projection import albers_box, from_albers, to_albers
 
 GRID_BANDS = ["ndvi", "ndwi", "evi", "b8", "b11", "b12", "elevation"]
 NODATA = -9999.0
@@ -62,6 +62,30 @@ def carbon_map_clip(strips: DataFrame, box: dict, x0: float = 200_000.0, y0: flo
         F.col("lon").between(box["lon_min"], box["lon_max"]) & F.col("lat").between(box["lat_min"], box["lat_max"]))
 
 
+def carbon_map_agreement(cells: DataFrame, strips: DataFrame, x0: float = 200_000.0, y0: float = 860_000.0,
+                         size: float = 100.0) -> DataFrame:
+    """Per marsh type, predicted carbon of cells against the EPSG:5070 map value at their centre.
+
+    Cells look up their map strip by row and first column, so the map is joined strip by strip and never unpacked.
+    """
+    x, y = to_albers(F.col("lon"), F.col("lat"))
+    col = F.floor((x - x0) / size)
+    placed = cells.select("marsh_type", "carbon_predicted", "carbon_uncertainty",
+                          F.inline(F.array(F.struct(F.floor((y0 - y) / size).cast("int").alias("row"), col.cast("int").alias("at")))))
+    first = (F.floor(F.col("at") / STRIP_WIDTH) * STRIP_WIDTH).cast("int")
+    value = F.get("carbon", F.col("at") - F.col("col0")).cast("double")
+    seen = placed.withColumn("col0", first).join(strips, ["row", "col0"]).select(
+        "marsh_type", "carbon_predicted", "carbon_uncertainty", value.alias("mapped")).filter(
+        ~F.isnan("mapped") & (F.col("mapped") > 0))
+    error = F.col("carbon_predicted") - F.col("mapped")
+    scored = F.count("carbon_predicted")
+    covered = F.avg((F.abs(error) <= 1.96 * F.col("carbon_uncertainty")).cast("double"))
+    return seen.groupBy("marsh_type").agg(
+        F.count("*").alias("n_cells"), F.avg("mapped").alias("map_mean"), scored.alias("n_scored"),
+        F.avg("carbon_predicted").alias("predicted_mean"), F.avg(error).alias("bias"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), covered.alias("covered"))
+
+
 def pixels_to_raster(cells: DataFrame, bands: list[str] = GRID_BANDS, width: int = STRIP_WIDTH) -> DataFrame:
     """Cells back to strips of ``width`` floats per band; missing cells and values are -9999."""
     present = [b for b in bands if b in cells.columns]

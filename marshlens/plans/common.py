@@ -35,6 +35,13 @@ def output_dir(spark: SparkSession, name: str) -> str:
 _MATERIALISED: dict = {}
 
 
+def release_shared() -> None:
+    """Let go of all stored shared inputs; the next job that needs one builds it anew."""
+    for _, rows in _MATERIALISED.values():
+        rows.unpersist()
+    _MATERIALISED.clear()
+
+
 def tables_version(spark: SparkSession, root: str) -> tuple:
     """Changes whenever a Parquet file under the folder is added, removed or rewritten.  Reads no content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(

@@ -13,14 +13,20 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marshlens.functions.classify import HABITAT_GROUPS, PIXEL_BANDS, lookup
 from marshlens.models import gp, loss_tree, metrics
 from marshlens.operators import fusion, ground, profile
 from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
-from marshlens.plans.common import materialised, output_dir
+from marshlens.operators import imagery as im
+from marshlens.operators.raster import carbon_map_agreement
+from marshlens.plans.common import materialised, output_dir, table
 from marshlens.session import cut_lineage
+from marshlens.sources.files import write_table
+from marshlens.sources.tables import stream_path
+from marshlens.streaming.jobs import read_if_there
 
 CARBON_TARGET = "carbon_stock"
 # Carbon features per habitat group: brackish marshes use four, the other groups eight.
@@ -28,6 +34,7 @@ CARBON_FEATURES_BRACKISH = ["bulk_density", "percent_organic", "tidal_amplitude_
 CARBON_FEATURES_OTHER = CARBON_FEATURES_BRACKISH + ["flood_depth_annual_mean", "salinity_annual_mean", "NDVI", "EVI"]
 CARBON_FEATURES = {"brackish": CARBON_FEATURES_BRACKISH, "freshwater_intermediate": CARBON_FEATURES_OTHER,
                    "saline": CARBON_FEATURES_OTHER}
+SAVED_MODELS = T.StructType([T.StructField("loss_path", T.StringType()), T.StructField("carbon_path", T.StringType())])
 # Features prediction cells share with stations (station spectra and elevation).
 PIXEL_FEATURES = ["ndvi", "ndwi", "evi", "b8", "b11", "b12"]
 
@@ -529,14 +536,61 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _features_of(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
+    """Station-month features of some stations, built from the stored tables."""
+    def own(df: DataFrame) -> DataFrame:
+        return df.join(stations, "station_id", "left_semi")
+
+    spectra = im.station_month_spectra(table(spark, root, "scene_pixels"), own(pg.station_registry_clean(spark, root)))
+    fused = fusion.fused_dataset(own(station_master_build(spark, root)), spectra, own(pg.hydro_station_year(spark, root)))
+    return fusion.with_model_features(fused.withColumn("habitat", lookup(HABITAT_GROUPS, F.col("marsh_type"))))
+
+
 def stream_rescore(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Score station-months with the saved models as they land, then flag high uncertainty over all scores."""
-    from marshlens.streaming.rescore import land_station_months, read_scores, stream_scores
+    """Every station-month's latest score; stations are scored anew whenever scene or hydrology rows arrive for them.
+
+    A folder given as ``base`` keeps the models, the scores and the stream's progress between runs: the models are
+    trained on the first run only, and later runs score what has arrived since.
+    """
+    from marshlens.streaming import rescore
 
     base = base or output_dir(spark, "stream_rescore")
-    _, loss_path, _ = _fit_and_save_loss(spark, root, f"{base}/loss_model")
-    _fit_and_save_carbon(spark, root, f"{base}/carbon_model")
-    schema = land_station_months(_feature_rows(spark, root), f"{base}/landing")
-    stream_scores(spark, f"{base}/landing", schema, f"{base}/loss_model", f"{base}/carbon_model",
-                  f"{base}/scores", f"{base}/checkpoint")
-    return read_scores(spark, f"{base}/scores")
+    saved = read_if_there(spark, f"{base}/models", SAVED_MODELS).first()
+    if saved is None:
+        _, loss_path, _ = _fit_and_save_loss(spark, root, f"{base}/loss_model")
+        _, carbon_path = _fit_and_save_carbon(spark, root, f"{base}/carbon_model")
+        saved = (loss_path, carbon_path)
+        spark.createDataFrame([saved], SAVED_MODELS).write.parquet(f"{base}/models")
+    arrivals = rescore.arriving_stations(spark, stream_path(root, "scene_pixels"), stream_path(root, "hydro_yearly"),
+                                         pg.station_registry_clean(spark, root))
+    rescore.stream_scores(spark, arrivals, lambda stations: _features_of(spark, root, stations), *saved,
+                          f"{base}/scores", f"{base}/checkpoint")
+    return rescore.read_scores(spark, f"{base}/scores")
+
+
+def station_month_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loss risk and soil carbon with its 95% interval for every station-month, from saved and reloaded models."""
+    from marshlens.streaming.rescore import score_station_months
+
+    tree, feats = loss_tree.load(spark, _fit_and_save_loss(spark, root)[1])
+    models = gp.load(spark, _fit_and_save_carbon(spark, root)[1])
+    keys = ["station_id", "year", "month"]
+    marsh = pg.latest_marsh(spark, root).select("station_id", "marsh_type")
+    rows = imagery.station_month_spectra(spark, root).select(*keys).join(_feature_rows(spark, root), keys, "left")
+    scored = gp.high_uncertainty(cut_lineage(score_station_months(rows, tree, feats, models)), "habitat",
+                                 "carbon_stock_uncertainty")
+    margin = 1.96 * F.col("carbon_stock_uncertainty")
+    mean = F.col("carbon_stock_predicted")
+    result = scored.join(marsh, "station_id", "left").select(
+        *keys, "marsh_type", "loss_predicted", "loss_probability", "risk_level", mean.alias("carbon_predicted"),
+        F.col("carbon_stock_uncertainty").alias("carbon_uncertainty"), (mean - margin).alias("carbon_lower"),
+        (mean + margin).alias("carbon_upper"), "high_uncertainty", F.lit(_now()).alias("scored_at"))
+    path = out or output_dir(spark, "station_month_scores")
+    write_table(result, path)
+    return spark.read.schema(result.schema).parquet(path).drop("scored_at")
+
+
+def carbon_map_validation(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
+    """Per marsh type, how the cells' predicted carbon compares with an independent soil-carbon map."""
+    cells = _carbon_flagged(_grid_cells(spark, root), _pixel_carbon_models(spark, root, min_stations))
+    return carbon_map_agreement(cells, table(spark, root, "carbon_raster"))

@@ -1,63 +1,61 @@
-"""Re-scoring stream: station-month rows land as files and are scored with the saved models.
+"""Re-scoring stream: stations are scored anew with the saved models as their observations arrive.
 
-The batch side writes station-month feature rows (lags already computed over
-each station's history) into a landing folder, one folder per year.  The
-stream loads the saved tree and GP parameters once, scores each micro-batch
-and writes it to ``scores/batch=<id>`` (overwrite, so a re-run batch replaces
-itself).  The high-uncertainty flag depends on all scores of a habitat, so it
-is computed when the scores are read.
+New scene pixels and hydrology rows name the stations they concern.  For each
+micro-batch the features of those stations alone are built from the stored
+tables, so that lags reach back over their whole history, and are scored with
+models that were saved before.  A batch writes to ``scores/batch=<id>``
+(overwrite, so a re-run batch replaces itself), and readers take the newest
+score of each station-month.  The high-uncertainty flag depends on all scores
+of a habitat, so it is computed when the scores are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marshlens.functions.keys import hydro_station
 from marshlens.models import gp, loss_tree
-from marshlens.operators.fusion import complete_cases
+from marshlens.operators.imagery import station_pixels
+from marshlens.streaming.jobs import HYDRO_SCHEMA, SCENE_SCHEMA
 
 
-def land_station_months(rows: DataFrame, landing: str) -> T.StructType:
-    keep = rows.select(
-        "station_id", "year", "month", "habitat",
-        *sorted(set(loss_tree.LOSS_FEATURES) | {"bulk_density", "percent_organic", "tidal_amplitude_annual_mean",
-                                                 "elevation_m", "flood_depth_annual_mean", "salinity_annual_mean",
-                                                 "NDVI", "EVI"}),
-    )
-    keep.write.mode("overwrite").partitionBy("year").parquet(landing)
-    return keep.schema
+def arriving_stations(spark: SparkSession, scenes: str, hydrology: str, stations: DataFrame) -> DataFrame:
+    """A stream of station ids: those whose pixel a new scene row shows or whose sensor sent a new yearly row."""
+    seen = spark.readStream.schema(SCENE_SCHEMA).parquet(scenes).select("row", "col").join(
+        station_pixels(stations), ["row", "col"]).select("station_id")
+    measured = spark.readStream.schema(HYDRO_SCHEMA).parquet(hydrology).select(
+        hydro_station(F.col("station_id")).alias("station_id"))
+    return seen.union(measured)
 
 
-def stream_scores(spark: SparkSession, landing: str, schema: T.StructType, loss_path: str, carbon_path: str,
-                  scores: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def stream_scores(spark: SparkSession, arrivals: DataFrame, features: Callable[[DataFrame], DataFrame], loss_path: str,
+                  carbon_path: str, scores: str, checkpoint: str):
+    """Score the station-months of every arriving station.  features: station ids -> their station-month features."""
     tree, feats = loss_tree.load(spark, loss_path)
     models = gp.load(spark, carbon_path)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(landing)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        complete = complete_cases(batch, feats)
-        loss = loss_tree.score(tree, complete, feats).select(
-            "station_id", "year", "month", "loss_predicted", "loss_probability", "risk_level"
-        )
-        carbon_feats = sorted({f for m in models.values() for f in m.features})
-        carbon = gp.predict(
-            batch.select("station_id", "year", "month", "habitat", *carbon_feats), models,
-            mean_col="carbon_stock_predicted", sd_col="carbon_stock_uncertainty",
-        ).select("station_id", "year", "month", "habitat", "carbon_stock_predicted", "carbon_stock_uncertainty")
-        out = carbon.join(loss, ["station_id", "year", "month"], "left").withColumn(
-            "scored_at", F.current_timestamp()
-        )
+        rows = features(batch.filter(F.col("station_id").isNotNull()).distinct())
+        out = score_station_months(rows, tree, feats, models).withColumn("scored_at", F.current_timestamp())
         out.write.mode("overwrite").parquet(f"{scores.rstrip('/')}/batch={batch_id}")
 
-    query = source.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = arrivals.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
+def score_station_months(rows: DataFrame, tree, feats: list[str], models: dict) -> DataFrame:
+    """Loss class, risk and carbon of station-months; NULL where a feature or the habitat's model is missing."""
+    scored = loss_tree.score(tree, rows, feats, keep_incomplete=True)
+    carbon = sorted({f for m in models.values() for f in m.features})
+    keys = ["station_id", "year", "month", "habitat", "loss_predicted", "loss_probability", "risk_level"]
+    return gp.predict(scored.select(*keys, *carbon), models, mean_col="carbon_stock_predicted",
+                      sd_col="carbon_stock_uncertainty").drop(*carbon)
+
+
 def read_scores(spark: SparkSession, scores: str) -> DataFrame:
     rows = spark.read.parquet(scores)
     latest = rows.groupBy("station_id", "year", "month").agg(

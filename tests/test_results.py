@@ -8,13 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marshlens.functions.projection import to_albers
-from marshlens.models import explain, gp
+from marshlens.functions.projection import from_albers, to_albers
+from marshlens.models import explain, gp, loss_tree
 from marshlens.operators import patterns, raster, reports, spatial
 from marshlens.operators.quantiles import exact_quantiles
 from marshlens.plans import common, ground, imagery, models, raster as grids, reports as plans
 from marshlens.sources.exports import typed_hydrology
-from marshlens.streaming import jobs
+from marshlens.streaming import jobs, rescore
 from tests.conftest import data_dir
 
 
@@ -235,3 +235,54 @@ def test_validation_says_which_habitats_it_leaves_out(spark, root):
     found = models.carbon_cross_validation(spark, root).toPandas().set_index("habitat")
     assert set(found.index) == set(models.CARBON_FEATURES)
     assert (found.skipped.isna() == (found.stations >= 10)).all() and (found.folds[found.skipped.notna()] == 0).all()
+
+
+def test_new_observations_are_scored_without_training(spark, root, tmp_path, monkeypatch):
+    tables = tmp_path / "tables"
+    for name in ("station_registry", "veg_surveys", "accretion_plots", "soil_samples", "land_water", "hydro_yearly",
+                 "core_increments", "storm_tracks"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
+    scenes, target = spark.read.parquet(f"{root}/scene_pixels.parquet"), str(tables / "scene_pixels.parquet")
+    late = F.col("sensed_at") >= "2024-06-01"
+    scenes.filter(~late).write.parquet(target)
+    first = models.stream_rescore(spark, str(tables), str(tmp_path / "job")).count()
+    scenes.filter(late).write.mode("append").parquet(target)
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("a saved model must be used")
+
+    monkeypatch.setattr(loss_tree, "fit", no_training)
+    monkeypatch.setattr(gp, "fit", no_training)
+    found = models.stream_rescore(spark, str(tables), str(tmp_path / "job")).toPandas()
+    assert len(found) > first
+
+    tree, feats = loss_tree.load(spark, str(tmp_path / "job" / "loss_model"))
+    rows = models._feature_rows(spark, root)
+    batch = rescore.score_station_months(rows, tree, feats, gp.load(spark, str(tmp_path / "job" / "carbon_model"))).toPandas()
+    both = found.merge(batch, on=["station_id", "year", "month"], suffixes=("", "_batch"))
+    assert len(both) == len(found) == len(batch)
+    for column in ("loss_probability", "carbon_stock_predicted"):
+        assert np.allclose(both[column], both[f"{column}_batch"], equal_nan=True)
+
+
+def test_station_month_scores_drop_no_month(spark, root):
+    found = models.station_month_scores(spark, root).toPandas()
+    assert len(found) == imagery.station_month_spectra(spark, root).count() == len(
+        found.drop_duplicates(["station_id", "year", "month"]))
+    scored = found.dropna(subset=["carbon_predicted"])
+    assert np.allclose(scored.carbon_upper - scored.carbon_lower, 2 * 1.96 * scored.carbon_uncertainty)
+    assert not found[found.carbon_predicted.isna()].high_uncertainty.any()
+
+
+def test_map_agreement(spark):
+    places = {(2000, 4096): 0.5, (2000, 4100): 0.25, (2000, 4101): 0.0}
+    strip = [0.0] * 256
+    for (_, col), value in places.items():
+        strip[col - 4096] = value
+    strips = spark.createDataFrame([(2000, 4096, strip)], "row int, col0 int, carbon array<float>")
+    lon, lat = from_albers(F.lit(200_000.0) + 100 * (F.col("col") + 0.5), F.lit(659_950.0))
+    cells = spark.createDataFrame([("Fresh", 4096, 0.6, 0.01), ("Fresh", 4100, None, None), ("Saline", 4101, 0.1, 0.1)],
+                                  "marsh_type string, col int, carbon_predicted double, carbon_uncertainty double")
+    rows = raster.carbon_map_agreement(cells.select("*", lon.alias("lon"), lat.alias("lat")).drop("col"), strips).collect()
+    assert [(r.marsh_type, r.n_cells, r.map_mean, r.n_scored, r.covered) for r in rows] == [("Fresh", 2, 0.375, 1, 0.0)]
+    assert (rows[0].bias, rows[0].rmse) == (pytest.approx(0.1), pytest.approx(0.1))
