@@ -49,7 +49,7 @@ def background_means(rows: DataFrame, models: dict[str, GPModel], group: str = "
     sums = rows.filter(F.col(group).isin(list(models))).select(group, *[F.col(f).cast("double") for f in feats]).mapInPandas(
         partial, "g string, mask long, total array<double>, n long")
     means = sums.groupBy("g", "mask").applyInPandas(added, "g string, mask long, mean array<double>")
-    out = {g: np.empty((1 << len(m.features), len(m.z))) for g, m in models.items()}
+    out = {g: np.full((1 << len(m.features), len(m.z)), np.nan) for g, m in models.items()}
     for r in means.collect():
         out[r["g"]][r["mask"]] = r["mean"]
     return out

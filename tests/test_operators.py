@@ -114,7 +114,8 @@ def test_shapley_values_sum_to_prediction_minus_background(spark):
     df = spark.createDataFrame(rows, "station_id string, habitat string, a double, b double, c double, y double")
     models = gp.fit(df, ["a", "b", "c"], "y")
     bg = x[:5]
-    values = explain.coalition_values(df, models, {"g": bg})
+    background = df.filter(F.col("station_id").isin([f"s{i}" for i in range(5)]))
+    values = explain.coalition_values(df, models, explain.background_means(background, models))
     shap = explain.shapley_values(values, models)
     total = {r["station_id"]: r["s"] for r in shap.groupBy("station_id").agg(F.sum("shap").alias("s")).collect()}
     base = models["g"].predict(bg)[0].mean()
