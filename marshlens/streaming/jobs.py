@@ -159,7 +159,7 @@ def _bucket(station_id: Column) -> Column:
 
 def read_latest(spark: SparkSession, target: str, schema: T.StructType = HYDRO_SCHEMA) -> DataFrame:
     """The maintained table; no rows if nothing has been merged yet."""
-    return read_if_there(spark, target, schema)
+    return read_if_there(spark, target, schema).select(*schema.names)
 
 
 # --------------------------------------------------------------------------- scene ingestion
