@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marshlens.functions.classify import HABITAT_GROUPS, lookup
 from marshlens.functions.keys import hydro_station, sensor_type, station_key, strip_ws
 from marshlens.functions.values import harmonized_level, old_geoid
+from marshlens.operators.quantiles import exact_quantiles
 from marshlens.sources.tables import nan_to_null
 
 PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
@@ -138,11 +139,8 @@ def accretion_outliers_removed(summary: DataFrame, k: float = 1.5, keep_nulls: b
 
     Stations without a median fail the test and are dropped, unless ``keep_nulls``.
     """
-    q = summary.agg(
-        F.struct(
-            F.percentile("accretion_median", 0.25).alias("q1"), F.percentile("accretion_median", 0.75).alias("q3")
-        )
-    ).scalar()
+    quartiles = exact_quantiles(summary, [], "accretion_median", [0.25, 0.75])
+    q = quartiles.select(F.struct(F.col("q0").alias("q1"), F.col("q1").alias("q3"))).scalar()
     fence = q.getField("q3") + F.lit(k) * (q.getField("q3") - q.getField("q1"))
     passes = F.col("accretion_median") <= fence
     if keep_nulls:

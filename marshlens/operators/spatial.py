@@ -175,11 +175,14 @@ def nearest(
             row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0)) + 8
         else:
             row_bytes = row_bytes + (8 if t in ("double", "float", "int", "bigint", "smallint", "tinyint") else 16)
+    sides = cands.select(F.lit(0).alias("side"), F.col("_clat").alias("_lat"), F.col("_clon").alias("_lon"),
+                         row_bytes.cast("long").alias("_bytes"))
+    if max_dist is None or metric == "haversine_km":
+        # Only these searches need the extent of the left side; a bounded planar one reads it once, below.
+        sides = sides.unionByName(points.select(
+            F.lit(1).alias("side"), "_lat", "_lon", F.lit(0).cast("long").alias("_bytes")))
     stats = (
-        cands.select(F.lit(0).alias("side"), F.col("_clat").alias("_lat"), F.col("_clon").alias("_lon"),
-                     row_bytes.cast("long").alias("_bytes"))
-        .unionByName(points.select(F.lit(1).alias("side"), "_lat", "_lon", F.lit(0).cast("long").alias("_bytes")))
-        .agg(
+        sides.agg(
             F.count_if(F.col("side") == 0).alias("n"),
             F.sum("_bytes").alias("bytes"),
             F.min("_lat").alias("lat0"), F.max("_lat").alias("lat1"),
@@ -296,3 +299,26 @@ def landcover_change(surveys: DataFrame, before: int, after: int) -> DataFrame:
         "point_id", F.coalesce("new.lat", "old.lat").alias("lat"), F.coalesce("new.lon", "old.lon").alias("lon"),
         old.alias("class_before"), new.alias("class_after"), lookup(LANDCOVER_CLASSES, old).alias("marsh_before"),
         lookup(LANDCOVER_CLASSES, new).alias("marsh_after"), (old != new).alias("changed"))
+
+
+def loss_propagation(stations: DataFrame) -> DataFrame:
+    """For each station that lost land, the nearest one that had lost land in an earlier year.
+
+    stations: station_id, lat, lon and first_loss_year, none of them null.  The search runs once per year of first
+    loss, of which there are as many as mapped years, so each station only meets those that came before it.
+    """
+    stations = cut_lineage(stations.select("station_id", "lat", "lon", "first_loss_year"))
+    years = sorted(r[0] for r in stations.select("first_loss_year").distinct().collect())
+    out = stations.filter(F.col("first_loss_year") == F.lit(years[0] if years else None)).select(
+        "station_id", "first_loss_year", F.lit(None).cast("string").alias("source_station_id"),
+        F.lit(None).cast("double").alias("distance_km"), F.lit(None).cast("int").alias("years_between"))
+    for year in years[1:]:
+        before = stations.filter(F.col("first_loss_year") < year).select(
+            F.col("station_id").alias("source_station_id"), "lat", "lon", F.col("first_loss_year").alias("source_year"))
+        found = nearest(
+            stations.filter(F.col("first_loss_year") == year), before, ["station_id"], ("lat", "lon"), ("lat", "lon"),
+            payload=["source_station_id", "source_year"], order=["source_station_id"], metric="haversine_km",
+            max_dist=None, dist_col="distance_km")
+        out = out.unionByName(found.select("station_id", "first_loss_year", "source_station_id", "distance_km",
+                                           (F.col("first_loss_year") - F.col("source_year")).alias("years_between")))
+    return out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marshlens.operators import spatial as sp
 from marshlens.plans.common import table
-from marshlens.plans.ground import latest_marsh, station_registry_clean
+from marshlens.plans.ground import land_loss_events, latest_marsh, station_registry_clean
 from marshlens.plans.raster import raster_to_pixels
 
 
@@ -39,6 +39,13 @@ def located_stations(spark: SparkSession, root: str) -> DataFrame:
     return station_registry_clean(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
+def loss_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """How land loss spreads: each station that lost land and the nearest one that had lost land before it."""
+    first = land_loss_events(spark, root).filter(F.col("land_loss") == 1).groupBy("station_id").agg(
+        F.min("map_year").alias("first_loss_year"))
+    return sp.loss_propagation(located_stations(spark, root).join(first, "station_id"))
+
+
 def nearest_station_to_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Nearest station (planar km, unbounded, ties to the smallest id) of every grid cell."""
     return sp.nearest(
