@@ -31,9 +31,9 @@ LOSS_FEATURES = [
 
 
 def label_index(c: Column) -> Column:
-    """Class number of a severity label; that of a 0/1 label is the label itself."""
-    return F.when(c.cast("string") == "LOW", 0.0).when(c.cast("string") == "MODERATE", 1.0).when(c.cast("string") == "HIGH", 2.0).otherwise(
-        c.try_cast("double"))
+    """Class number of a severity label; a 0/1 label is its own."""
+    name = c.cast("string")
+    return F.when(name == "LOW", 0.0).when(name == "MODERATE", 1.0).when(name == "HIGH", 2.0).otherwise(c.try_cast("double"))
 
 
 def label_name(i: Column) -> Column:

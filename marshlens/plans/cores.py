@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marshlens.operators import cores as c
 from marshlens.plans.common import output_dir, table, written
