@@ -66,7 +66,8 @@ class SubwordClassifier:
         del held
         target = np.asarray(toxic, dtype=np.float32)
         vectors = random.uniform(-0.1, 0.1, (1 << BITS, size)).astype(np.float32)
-        steps = np.full(1 << BITS, 1e-8, dtype=np.float32)
+        # N-grams start with small steps, so that common ones are learnt before rare ones tell single documents apart.
+        steps = np.full(1 << BITS, 10.0, dtype=np.float32)
         output, output_steps = random.normal(0, 1, size).astype(np.float32), np.full(size, 1e-8, dtype=np.float32)
         bias, bias_steps = 0.0, 1e-8
         for _ in range(epochs):
@@ -79,7 +80,7 @@ class SubwordClassifier:
                 error = 1 / (1 + np.exp(-np.clip(mean @ output + bias, -30, 30))) - target[rows]
                 pull = np.bincount(place, error[owner] * weights[at], minlength=len(used))
                 steps[used] += pull ** 2
-                vectors[used] -= np.outer(0.1 * pull / np.sqrt(steps[used]), output)
+                vectors[used] -= np.outer(0.3 * pull / np.sqrt(steps[used]), output)
                 slope = error @ mean
                 output_steps += slope ** 2
                 output -= 0.05 * slope / np.sqrt(output_steps)
