@@ -126,12 +126,16 @@ def habitat_groups(latest: DataFrame) -> DataFrame:
 
 
 def accretion_summary(plots: DataFrame) -> DataFrame:
-    """Median and count of long-term accretion per station (short-term only without a long-term column)."""
+    """Median and count of long-term accretion per station (short-term only without a long-term column).
+
+    A station's values never meet in one buffer, however many plots it has.
+    """
     value = "fullterm_mm_yr" if "fullterm_mm_yr" in plots.columns else "shortterm_mm_yr"
-    x = nan_to_null(F.col(value))
-    return plots.groupBy(station_key(F.col("site_id")).alias("station_id")).agg(
-        F.median(x).alias("accretion_median"), F.count(x).alias("accretion_n")
-    )
+    rows = plots.select(station_key(F.col("site_id")).alias("station_id"), nan_to_null(F.col(value)).alias("rate"))
+    medians = exact_quantiles(rows, ["station_id"], "rate", [0.5], few=False)
+    return rows.groupBy("station_id").agg(F.count("rate").alias("accretion_n")).join(
+        medians.select("station_id", F.col("q0").alias("accretion_median")), "station_id", "left"
+    ).select("station_id", "accretion_median", "accretion_n")
 
 
 def accretion_outliers_removed(summary: DataFrame, k: float = 1.5, keep_nulls: bool = False) -> DataFrame:

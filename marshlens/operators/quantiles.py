@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _attach(rows: DataFrame, few: DataFrame, groups: list[str]) -> DataFrame:
-    """Rows with their group's row of ``few``, a table of one row per group; without groups it has one row in all."""
+def _attach(rows: DataFrame, per_group: DataFrame, groups: list[str], few: bool) -> DataFrame:
+    """Rows with their group's row of ``per_group``, which has one row per group; without groups it has one row in all."""
     if groups:
-        return rows.join(F.broadcast(few), groups)
-    return rows.withColumn("_one", few.select(F.struct("*")).scalar()).select(*rows.columns, "_one.*")
+        return rows.join(F.broadcast(per_group) if few else per_group, groups)
+    return rows.withColumn("_one", per_group.select(F.struct("*")).scalar()).select(*rows.columns, "_one.*")
 
 
 def exact_quantiles(
-    df: DataFrame, groups: list[str], value: str, probs: list[float], accuracy: int = 100_000
+    df: DataFrame, groups: list[str], value: str, probs: list[float], accuracy: int = 100_000,
+    few: bool = True,
 ) -> DataFrame:
     """One row per group, or one in all without ``groups``: ``n`` and ``q0``, ``q1``... the interpolated quantiles of non-null ``value``.
 
-    Groups with no non-null value are absent.  Meant for a few large groups: one row per group is broadcast.
+    Groups with no non-null value are absent.  With ``few`` groups, one row per group is broadcast; pass False where
+    their number grows with the data.
     """
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     k = len(probs)
@@ -46,7 +48,7 @@ def exact_quantiles(
         F.array(*[F.when(F.col("_n") <= 4 * accuracy, F.col("_max")).otherwise(F.col("_a")[k + i]) for i in range(k)]).alias("_hi"),
     )
     ranks = [(F.floor((F.col("_n") - 1) * p), F.ceil((F.col("_n") - 1) * p)) for p in probs]
-    joined = _attach(vals, bounds, groups)
+    joined = _attach(vals, bounds, groups, few)
     below = joined.groupBy(*groups).agg(
         *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(k)]
     )
@@ -56,7 +58,7 @@ def exact_quantiles(
     ).groupBy(*groups, "_q", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*groups, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_cum", F.sum("_c").over(w))
-    per_q = _attach(inside, _attach(below, bounds.select(*groups, "_n"), groups), groups)
+    per_q = _attach(inside, _attach(below, bounds.select(*groups, "_n"), groups, few), groups, few)
     b_of_q = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(k)]), F.col("_q") + 1)
     start = b_of_q + F.col("_cum") - F.col("_c")
     end = b_of_q + F.col("_cum")

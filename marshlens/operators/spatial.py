@@ -9,8 +9,8 @@ candidate within the radius is seen, so the answer is exact.
 * When the candidate side is small (its row count and estimated bytes are
   checked first), the cells are broadcast as arrays and the nearest is picked with higher-order
   functions: the query side is never shuffled.
-* Otherwise both sides are shuffled on the cell; AQE splits skewed cells, and
-  the per-point minimum reuses the join's partitioning (no second shuffle).
+* Otherwise both sides are shuffled on the cell and AQE splits dense cells; the
+  minimum per point is taken before and after a second shuffle on the point.
 * An unbounded search runs the bounded search with a doubling radius on the
   points still unresolved; a point is final once its nearest candidate lies
   within the current radius.  Each level is checkpointed, so lineage stays
@@ -112,9 +112,9 @@ def _nearest_within(
     joined = keyed.join(hood.select("_cy", "_cx", "_clat", "_clon", *fields), ["_cy", "_cx"], "left")
     dist = distance(metric, F.col("_lat"), F.col("_lon"), F.col("_clat"), F.col("_clon"))
     cand = F.struct(dist.alias("_dist"), F.struct(*[F.col(c) for c in fields]).alias("_best"))
-    # Grouping by the join's cell keys first lets the aggregate reuse the join's partitioning.
+    # Grouping by the point alone, not by the join's cell, leaves AQE free to split a dense cell over several tasks.
     return (
-        joined.groupBy("_cy", "_cx", "_pk")
+        joined.groupBy("_pk")
         .agg(
             F.any_value("_lat").alias("_lat"), F.any_value("_lon").alias("_lon"), F.any_value("_row").alias("_row"),
             F.min(F.when(within(dist), cand)).alias("_m"),
