@@ -32,7 +32,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles, and all others."""
+    """One document of each group that shares 80% of its five-word shingles, and all others.
+
+    Rows with the same id are one document: they stay or go together.
+    """
     groups = group_near_duplicates(docs, words=5, percent=80)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 

@@ -89,7 +89,7 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, part_bytes:
     docs needs a column text; others pass through, except for those of the four names, which are replaced.
     """
     spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("string").alias("item"), F.col("text")).where("text is not null")
+    items = items.select(F.col("item_id").cast("string").alias("item"), F.col("text")).where("text is not null").distinct()
     parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
     added = {"n_words": T.LongType(), "hit_from": T.ArrayType(T.IntegerType()), "hit_to": T.ArrayType(T.IntegerType()),
              "hit_items": T.ArrayType(T.StringType())}

@@ -31,6 +31,18 @@ def test_misspelt_insults_are_caught(spark):
     assert 0 <= found[1001] == found[1002] <= 1
 
 
+def test_few_insults_outweigh_many_rare_words():
+    insults = ["zquark", "vexipol", "jomfrug", "wyxnard", "pfizgul", "hubbrox", "glyffen", "crudwaz"]
+    texts, toxic = [], np.arange(900) % 5 == 0
+    for i in range(900):
+        chance = random.Random(i)
+        words = ["".join(chance.choices("aeioubdklmnrst", k=chance.randint(2, 9))) for _ in range(150)]
+        texts.append(" ".join(words + (chance.sample(insults, 3) if toxic[i] else [])))
+    model = toxicity.SubwordClassifier.train(texts[:600], toxic[:600].astype(int), share=0.2)
+    found = model(texts[600:]) >= 0.3
+    assert found[toxic[600:]].mean() > 0.7 and found[~toxic[600:]].mean() < 0.02
+
+
 def test_toxicity_without_labels(spark):
     table = spark.createDataFrame([(1, "fine")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
