@@ -5,6 +5,9 @@ footers, sidebars, notices, adverts, forms and comments, and those made of links
 element, and long ones with many stop words, are content.  In the second pass each short or unclear block takes the
 label of its nearest decided neighbour, and of the one before it if both are as near and disagree.
 
+Some pages stand in one form as a whole, or in a container with a name like sidebar.  So what a form holds, and an article
+element in a container that only its name marks, is judged like the rest if it is more than the page has elsewhere.
+
 A null page has no text.  Tags may be unclosed or cut off; whatever follows an unfinished tag is no text.
 """
 
@@ -38,49 +41,76 @@ LINKED = 0.5
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
-#: Parts of class names, ids and roles that mark what isn't the article itself.
+_NAME = (r"(?:ads?|advert\w*|adverti[sz]ement|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|"
+         r"footer|contentinfo|sidebar|complementary|cookies?|consent|notices?|popup|modal|newsletter|subscribe|comments?|respond|"
+         r"disqus|replies|share|sharing|social|related|search|login|signup)")
+#: Class names, ids and roles of what isn't the article itself.  A name may have a place before it and a kind of box or a
+#: number after it, as in site-header or comment-list-2; names such as has-sidebar tell something else of an element.
 _BOILERPLATE_NAME = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|adverti[sz]ement|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|"
-    r"header|masthead|footer|contentinfo|sidebar|complementary|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-    r"comments?|respond|disqus|replies|share|sharing|social|related|search|login|signup)(?:[^a-z]|$)", re.I)
+    rf"(?:(?:site|page|main|top|bottom|global|post|entry|widget|div|js)[-_]+)*{_NAME}(?:[-_]+(?:{_NAME}|area|list|wrapper|wrap|"
+    r"container|content|inner|box|bar|section|block|slot|unit|widget|links?|items?|buttons?|icons?|title|form|body|text|message|"
+    r"overlay|posts?|articles?|\d+))*", re.I)
 
 _UNREAD = {"head", "title", "script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea",
            "select", "audio", "video", "canvas"}
-_BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+_BOILERPLATE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "fieldset"}
 _CONTENT = {"article", "main"}
 _CONTAINERS = {"html", "body", "div", "section", "table", "thead", "tbody", "tfoot", "tr", "ul", "ol", "dl", "blockquote",
-               "figure", "details", "center", "address"} | _BOILERPLATE | _CONTENT
+               "figure", "details", "center", "address", "form"} | _BOILERPLATE | _CONTENT
 _LEAVES = {"p", "li", "td", "th", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "figcaption", "caption", "summary",
            "hr", "legend", "option"}
 
 
+#: What a container's place says of its text: nothing, that it counts if it is most of the page, that only an article
+#: element in it can count, or that it is boilerplate.
+OPEN, WRAPPED, NAMED, CLOSED = range(4)
+
+
 class Block(NamedTuple):
     text: str
     linked: int
-    boilerplate: bool
+    place: int
     article: bool
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+class Container(NamedTuple):
+    tag: str = ""
+    place: int = OPEN
+    content: str = ""  # the innermost article or main element around its text
+
+
+def _is_named(attributes: str) -> bool:
+    return any(_BOILERPLATE_NAME.fullmatch(name) for m in _NAMES.findall(attributes) for name in "".join(m).split())
+
+
+def _inside(outer: Container, tag: str, attributes: str) -> Container:
+    """The container that a tag opens in another one."""
+    place, content = outer.place, tag if tag in _CONTENT else outer.content
     if tag in _BOILERPLATE or _HIDDEN.search(attributes):
-        return True
-    if tag in _CONTENT or tag in ("html", "body"):
-        return False
-    return any(_BOILERPLATE_NAME.search(" ".join(m)) for m in _NAMES.findall(attributes))
+        place = CLOSED
+    elif tag in _CONTENT:
+        # Comments and teasers are often article elements too, within the article or with a name of their own.
+        if place == NAMED and outer.content != "article" and not _is_named(attributes):
+            place = WRAPPED
+    elif tag == "form":
+        place = max(place, NAMED if outer.content == "article" else WRAPPED)
+    elif tag not in ("html", "body") and _is_named(attributes):
+        place = max(place, NAMED)
+    return Container(tag, place, content)
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """The page's blocks in order, with white space joined and character references decoded."""
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # containers: tag, whether boilerplate, whether article
+    around = [Container()]
     leaf, in_link, at = False, False, 0
 
     def close() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, boilerplate, article = open_tags[-1] if open_tags else ("", False, False)
-            yield Block(text, len(" ".join(html.unescape("".join(linked)).split())), boilerplate or leaf, article)
+            yield Block(text, len(" ".join(html.unescape("".join(linked)).split())), CLOSED if leaf else around[-1].place,
+                        bool(around[-1].content))
         parts.clear()
         linked.clear()
 
@@ -108,21 +138,20 @@ def blocks_of(page: str) -> Iterator[Block]:
             yield from close()
             leaf = in_link = False
             if not closing:
-                _, boilerplate, article = open_tags[-1] if open_tags else ("", False, False)
-                open_tags.append((tag, boilerplate or _is_boilerplate(tag, attributes), article or tag in _CONTENT))
-            elif any(t == tag for t, _, _ in open_tags):
-                while open_tags.pop()[0] != tag:
+                around.append(_inside(around[-1], tag, attributes))
+            elif any(c.tag == tag for c in around):
+                while around.pop().tag != tag:
                     pass
         elif tag in _LEAVES:
             yield from close()
-            leaf = not closing and _is_boilerplate(tag, attributes)
+            leaf = not closing and bool(_HIDDEN.search(attributes) or _is_named(attributes))
             in_link = False
     yield from close()
 
 
 def _label(block: Block) -> bool | None:
     """First pass: True for content, False for boilerplate, None if unclear."""
-    if block.boilerplate:
+    if block.place >= NAMED:
         return False
     if block.article:
         return True
@@ -139,6 +168,10 @@ def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by blank lines."""
     blocks = list(blocks_of(page or ""))
     first = [_label(b) for b in blocks]
+    size = {place: sum(len(b.text) for b, label in zip(blocks, first) if b.place == place and label is not False)
+            for place in (OPEN, WRAPPED)}
+    if size[WRAPPED] <= size[OPEN]:
+        first = [False if b.place == WRAPPED else label for b, label in zip(blocks, first)]
     before: list[tuple[int, bool] | None] = []
     seen = None
     for i, label in enumerate(first):

@@ -3,6 +3,7 @@
 All texts, insults, URLs and pages are made up for the tests.
 """
 
+import itertools
 import os
 import random
 
@@ -121,6 +122,25 @@ def test_page_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper,element", [
+    *itertools.product(['div class="site has-sidebar"', 'div class="no-sidebar"', 'div class="post has-comments"',
+                        'form id="page" action="/"', 'form class="search"'], ["article", "main", "div"]),
+    ('div id="sidebar"', "article"), ('div id="sidebar"', "main")])
+def test_wrappers_of_a_whole_page_keep_its_text(wrapper, element):
+    text = "It was in the morning that the people of the town went to the river, and there they saw what had been left."
+    page = (f'<header>Home</header><{wrapper}><nav>All pages</nav><{element}><p>{text}</p></{element}>'
+            f'<div class="comments-area"><article class="comment"><p>That is what I have said to you.</p></article></div>'
+            f'</{wrapper.split()[0]}><footer>The end of it</footer>')
+    assert main_text.main_text(page) == text
+
+
+def test_articles_beside_the_text_stay_out():
+    text = "It was in the morning that the people of the town went to the river, and there they saw what had been left."
+    page = (f'<article><p>{text}</p></article><div class="related"><article><p>More of it</p></article></div>'
+            "<form><p>What is it that you have to say to us?</p></form>")
+    assert main_text.main_text(page) == text
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "It was in the morning that the people of the town went to the river, and there they saw what had been left. "
     links = "<p><a href='/x'>one more page</a></p>" * 3
