@@ -12,9 +12,12 @@ A null text counts as empty.  Repeated rows are packed once each, and an empty t
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,10 +42,46 @@ PLACES = T.StructType([T.StructField("row", T.LongType()), T.StructField("sequen
                        T.StructField("offset", T.LongType())])
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A byte-level vocabulary file: a token in base64 and its id on each line."""
+class Vocabulary(NamedTuple):
+    ranks: dict[bytes, int]
+    added: dict[str, int]  # tokens that are found in a text before it is split, such as <|endoftext|>
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """A byte-level vocabulary file, which has a token in base64 and its id on each line.
+
+    The added tokens are those of the tokenizer file of the same name with the ending .json, if there is one.
+    """
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    tokenizer = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(tokenizer):
+        return Vocabulary(ranks, {})
+    with open(tokenizer, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if odd := [t["content"] for t in added if t["single_word"] or t["lstrip"] or t["rstrip"]]:
+        raise ValueError(f"added tokens that depend on the text around them are not supported: {odd}")
+    return Vocabulary(ranks, {t["content"]: t["id"] for t in added})
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[str | None], list[int]]:
+    """A function that gives a text's token ids, without any that mark its start or end."""
+    import tiktoken
+
+    ranks = {token: rank for token, rank in vocabulary.ranks.items() if rank not in vocabulary.added.values()}
+    encode = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    longest_first = sorted(vocabulary.added, key=len, reverse=True)
+    split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
+
+    def ids(text: str | None) -> list[int]:
+        if not text:
+            return []
+        if not any(token in text for token in longest_first):
+            return encode(text)
+        parts = split(text)  # every second one is an added token
+        return [i for k, part in enumerate(parts) for i in ([vocabulary.added[part]] if k % 2 else encode(part))]
+
+    return ids
 
 
 def cuts(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -83,18 +122,16 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end
                      keep_ids: bool = False) -> DataFrame:
     """Pieces of every document of `docs` (doc_id, text), with their ids if asked for."""
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    known = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encode = encoder(known.value)
         for batch in batches:
             doc_ids, texts = (batch.column(k).to_pylist() for k in ("doc_id", "text"))
             for part in batches_of_text(texts):
                 rows = []
                 for doc_id, text in zip(doc_ids[part], texts[part]):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_id], dtype="<u4")
+                    ids = np.array([*encode(text), end_id], dtype="<u4")
                     for number, (start, stop) in enumerate(cuts(len(ids), capacity)):
                         piece = ids[start:stop]
                         rows.append((doc_id, number, start, stop - start, zlib.crc32(piece.tobytes()),

@@ -16,23 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marshlens.llm.packing import SPLIT_PATTERN, read_ranks
+from marshlens.llm.packing import encoder, read_vocabulary
 from marshlens.llm.words import batches_of_text
 
 
 def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """One row per document with its `length` in tokens.  vocabulary: a rank file, see `packing.pack_documents`."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    known = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encode = encoder(known.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in batches_of_text(texts):
-                lengths = [len(encoding.encode_ordinary(t or "")) for t in texts[part]]
+                lengths = [len(encode(t)) for t in texts[part]]
                 yield pa.record_batch([pa.array(lengths, pa.int64())], names=["length"])
 
     return docs.select("text").mapInArrow(measure, "length long")
