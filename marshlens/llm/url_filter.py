@@ -3,8 +3,8 @@
 A variable-order Markov model of accepted URLs and one of rejected URLs give each character of a URL a probability from
 the characters before it: the estimate for the longest context is smoothed with that for the next shorter one.  The
 log-likelihood difference per character decides, against a threshold calibrated on a quarter of the ruled URLs that
-the models don't learn from.  N-gram counts live in an array of fixed size, indexed by hash, so the models stay small
-however many URLs they count.  All of it runs as Spark expressions.
+the models don't learn from.  N-gram counts lie in a table with a row per n-gram.  A character's probability depends only on
+the n-gram of the largest size that it ends, so each distinct one is judged once, and a URL gets the mean of its own.
 
 A null URL or one without `://` has an empty host and path, and no rule fits it.  If no rule decides any URL, the
 method allows everything; if all ruled URLs agree, URLs like them are judged like them.
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from marshlens.llm.storage import stored
 
 ORDER = 4
-SLOTS = 1 << 16
 SMOOTHING = 2.0
 CHARACTERS = 96.0
 
@@ -51,41 +50,40 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return out
 
 
-def _slot(text: Column) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int")
+def _ngrams(text: Column, size: int) -> Column:
+    """The n-grams that end at each character from the ORDER-th on."""
+    return F.transform(F.sequence(F.lit(ORDER), F.length(text)), lambda end: F.substring(text, end - size + 1, F.lit(size)))
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """One row: arrays `accepted` and `rejected` of n-gram counts by slot.  texts: text, verdict."""
-    ends = F.sequence(F.lit(ORDER), F.length("text"))
-    grams = [F.transform(ends, lambda end, n=n: F.substring("text", end - n + 1, F.lit(n))) for n in range(ORDER + 1)]
-    counted = texts.where(F.length("text") >= ORDER).select("verdict", F.explode(F.concat(*grams)).alias("gram"))
-    counted = counted.groupBy(_slot(F.col("gram")).alias("slot")).agg(
+    """How often accepted and rejected URLs hold each n-gram of up to ORDER characters.  texts: text, verdict."""
+    grams = F.concat(*(_ngrams(F.col("text"), n) for n in range(ORDER + 1)))
+    return texts.select("verdict", F.explode(grams).alias("part")).groupBy("part").agg(
         F.count_if(F.col("verdict") == "allow").alias("accepted"),
         F.count_if(F.col("verdict") == "block").alias("rejected"))
-    every = texts.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot")).join(counted, "slot", "left")
-    rows = F.array_sort(F.collect_list(F.struct(
-        "slot", F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("rejected", F.lit(0)).alias("rejected"))))
-    return every.agg(rows.alias("rows")).select("rows.accepted", "rows.rejected")
 
 
-def log_likelihood_difference(text: Column, accepted: Column, rejected: Column) -> Column:
-    """Mean over the characters of log P(character | context, accepted) - log P(character | context, rejected)."""
-
-    def at(end: Column) -> Column:
-        slots = [_slot(F.substring(text, end - n + 1, F.lit(n))) for n in range(ORDER + 1)]
-        contexts = [_slot(F.substring(text, end - n, F.lit(n))) for n in range(ORDER)]
-        logs = []
-        for counts in (accepted, rejected):
-            p = F.lit(1.0 / CHARACTERS)
-            for n in range(1, ORDER + 1):
-                p = (F.get(counts, slots[n]) + SMOOTHING * p) / (F.get(counts, contexts[n - 1]) + SMOOTHING)
-            logs.append(F.log(p))
-        return logs[0] - logs[1]
-
-    ends = F.sequence(F.lit(ORDER), F.length(text))
-    total = F.aggregate(ends, F.lit(0.0), lambda so_far, end: so_far + at(end))
-    return F.when(F.length(text) >= ORDER, total / (F.length(text) - (ORDER - 1))).otherwise(0.0)
+def ngram_scores(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """`grams` (distinct n-grams of ORDER characters) with a column value.
+
+    It is log P(last character | those before it, accepted) - log P(last character | those before it, rejected).
+    """
+    ends = [F.substring("gram", ORDER - n + 1, n) for n in range(1, ORDER + 1)]
+    contexts = [F.substring("gram", ORDER - n + 1, n - 1) for n in range(2, ORDER + 1)]
+    read = grams.select("gram", F.posexplode(F.array(*ends, *contexts)).alias("at", "part")).join(counts, "part", "left")
+    models = ("accepted", "rejected")
+    found = read.groupBy("gram").agg(*(
+        F.coalesce(F.max(F.when(F.col("at") == k, F.col(name))), F.lit(0)).alias(f"{name}{k}")
+        for name in models for k in range(2 * ORDER - 1)))
+    logs = []
+    for name in models:
+        every = F.coalesce(counts.where(F.col("part") == "").select(name).scalar(), F.lit(0))
+        p = F.lit(1.0 / CHARACTERS)
+        for n in range(1, ORDER + 1):
+            context = F.col(f"{name}{ORDER + n - 2}") if n > 1 else every
+            p = (F.col(f"{name}{n - 1}") + SMOOTHING * p) / (context + SMOOTHING)
+        logs.append(F.log(p))
+    return found.select("gram", (logs[0] - logs[1]).alias("value"))
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -105,11 +103,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     text = F.concat(F.lit("^" * ORDER), "host", "path", F.lit("$"))
     ruled = ruled.select("page_id", "host", "path", "ruled.rule", "ruled.verdict", text.alias("text"),
                          (F.crc32(F.concat("host", "path").cast("binary")) % 4 == 2).alias("calibrates"))
-    counts = ngram_counts(ruled.where("verdict is not null and not calibrates"))
-    counts = stored(counts, "url-ngrams")
-    model = [counts.select(name).scalar() for name in ("accepted", "rejected")]
-    scored = ruled.select("*", model[0].alias("accepted"), model[1].alias("rejected"))
-    scored = scored.withColumn("score", log_likelihood_difference(F.col("text"), F.col("accepted"), F.col("rejected")))
-    scored = stored(scored.drop("text", "accepted", "rejected"), "url-scores")
+    ruled = stored(ruled.withColumn("row", F.monotonically_increasing_id()), "url-texts")
+    counts = stored(ngram_counts(ruled.where("verdict is not null and not calibrates")), "url-ngrams")
+    grams = ruled.select("row", F.explode(_ngrams(F.col("text"), ORDER)).alias("gram"))
+    values = stored(ngram_scores(grams.select("gram").distinct(), counts), "url-ngram-scores")
+    scores = grams.join(values, "gram").groupBy("row").agg(F.avg("value").alias("score"))
+    scored = stored(ruled.drop("text").join(scores, "row").drop("row"), "url-scores")
     method = F.when(F.col("score") >= calibrated_threshold(scored), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", method).alias("verdict"), "score")

@@ -6,6 +6,9 @@ All texts, insults, URLs and pages are made up for the tests.
 import itertools
 import os
 import random
+import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,6 +111,31 @@ def test_url_rules_and_models(spark):
     assert np.mean(np.array(good)[:, None] > np.array(bad)) > 0.98
 
 
+def test_url_scores_equal_those_of_plain_counts(spark):
+    chance = random.Random(6)
+    urls = [f"https://{'org' if i % 2 else 'x.com'}/{'' if i % 2 else 'de/'}" + "".join(chance.choices(
+        string.ascii_letters + string.digits, k=40)) for i in range(900)] + ["https://other.net/de/x", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, queries.SITE_RULES).collect()
+    counts = {"allow": Counter(), "block": Counter()}
+    for r in found:
+        text = f"^^^^{r.host}{r.path}$"
+        if r.rule and zlib.crc32((r.host + r.path).encode()) % 4 != 2:
+            counts[r.verdict].update(text[end - n:end] for end in range(4, len(text) + 1) for n in range(5))
+
+    def log_p(text, end, held):
+        p = 1 / 96
+        for n in range(1, 5):
+            p = (held[text[end - n:end]] + 2 * p) / (held[text[end - n:end - 1]] + 2)
+        return np.log(p)
+
+    assert len(found) == len(urls)
+    for r in found:
+        text = f"^^^^{r.host}{r.path}$"
+        plain = [log_p(text, end, counts["allow"]) - log_p(text, end, counts["block"]) for end in range(4, len(text) + 1)]
+        assert r.score == pytest.approx(np.mean(plain), abs=1e-9)
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><a href="/">Home</a></header><nav><ul><li><a href="/a">News and the rest</a></li></ul></nav>
 <div class="cookie-notice">We use cookies and that is the way of it, as you will see on this page.</div>
