@@ -46,8 +46,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their places in sequences of 1024 tokens."""
-    return pack_documents(docs)
+    """The documents' pieces with their token ids and their places in sequences of 1024 tokens."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
