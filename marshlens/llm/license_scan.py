@@ -1,6 +1,6 @@
 """Find license notices in documents by MinHash over overlapping word windows.
 
-Every notice template is a set of five-word shingles.  A text is read in overlapping windows a little longer than a
+Every notice template is a set of five-word shingles, or one shingle of its own length if it is shorter.  A text is read in overlapping windows a little longer than a
 template, wherever one of the template's marker words stands: each template has a word or two in so many of its shingles
 that no passage holding enough of them can lack all, so no other place can match.  Windows and templates that agree in
 any MinHash band are candidates.  With bands of one row, a window with enough of a template misses it with a
@@ -32,7 +32,7 @@ class Notice(NamedTuple):
     text: str
 
 
-#: Usual wordings of license notices, with the identifiers of the SPDX list.
+#: Usual wordings of license notices, with the identifiers of the SPDX list or, where it has none, a LicenseRef name.
 NOTICES = (
     Notice("MIT", "Released under the MIT License."),
     Notice("MIT", "Licensed under the MIT License."),
@@ -51,6 +51,7 @@ NOTICES = (
     Notice("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     Notice("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Notice("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -60,7 +61,7 @@ def normal_words(text: str) -> list[str]:
 
 def markers(words: Sequence[str]) -> set[str]:
     """Words of which every large enough subset of the text's shingles holds at least one: the fewest, rarest first."""
-    shingles = [set(words[i:i + WORDS]) for i in range(len(words) - WORDS + 1)]
+    shingles = [set(words[i:i + WORDS]) for i in range(max(1, len(words) - WORDS + 1))]
     allowed = len(shingles) - math.ceil(len(shingles) * CONTAINED / 100)
     out: set[str] = set()
     while len(left := [s for s in shingles if not s & out]) > allowed:
@@ -70,10 +71,10 @@ def markers(words: Sequence[str]) -> set[str]:
     return out
 
 
-def _shingles(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (WORDS - 1))
-    found = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, WORDS), " ")))
-    return F.when(F.size(words) >= WORDS, found).otherwise(F.array().cast("array<long>"))
+def _shingles(words: Column, width: int | Column = WORDS) -> Column:
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    found = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, width), " ")))
+    return F.when(F.size(words) >= width, found).otherwise(F.array().cast("array<long>"))
 
 
 def _bands(shingles: Column, bands: int) -> Column:
@@ -85,27 +86,30 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     """doc_id, license, places (how many windows hold it) and contained (the best share of a template's shingles)."""
     spark = docs.sparkSession
     cut = {n: normal_words(n.text) for n in notices}
-    if short := [n.text for n, words in cut.items() if len(words) < WORDS]:
-        raise ValueError(f"a notice needs at least {WORDS} words: {short}")
+    if empty := [n for n, words in cut.items() if not words]:
+        raise ValueError(f"a notice needs a word: {empty}")
+    short = sorted({len(words) for words in cut.values() if len(words) < WORDS})
     known = sorted(set().union(*(markers(words) for words in cut.values())))
     longest = max(len(words) for words in cut.values())
-    sizes = sorted({len(words) - WORDS + 1 for words in cut.values()})
+    sizes = sorted({max(1, len(words) - WORDS + 1) for words in cut.values()})
     steps = {m: max(1, m // 4) for m in sizes}
     # The window adds less than a step to the template, and the least match lacks a fifth of its shingles.
     worst = min(m * CONTAINED / 100 / (m + steps[m] - 1 + m * (1 - CONTAINED / 100)) for m in sizes)
     bands = math.ceil(math.log(1e-6) / math.log1p(-worst))
 
-    templates = spark.createDataFrame([(n.license, words, len(words) - WORDS + 1) for n, words in cut.items()],
+    templates = spark.createDataFrame([(n.license, words, max(1, len(words) - WORDS + 1)) for n, words in cut.items()],
                                       "license string, words array<string>, size int")
-    templates = templates.select("license", "size", F.array_distinct(_shingles(F.col("words"))).alias("template"))
+    templates = templates.select("license", "size", F.array_distinct(
+        _shingles(F.col("words"), F.least(F.size("words"), F.lit(WORDS)))).alias("template"))
     templates = templates.select("*", F.posexplode(_bands(F.col("template"), bands)).alias("band", "value"))
 
     lower = F.lower("text")
     words = docs.where(lower.rlike(rf"(?<![a-z0-9])(?:{'|'.join(known)})(?![a-z0-9])")).select(
         "doc_id", F.regexp_extract_all(lower, F.lit("([a-z0-9]+)"), F.lit(1)).alias("words"))
     places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.get("words", i - 1).isin(known))
-    near = words.where(F.size("words") >= WORDS).select("doc_id", "words", F.explode(places).alias("place")).select(
+    near = words.select("doc_id", "words", F.explode(places).alias("place")).select(
         "doc_id", F.slice("words", F.greatest(F.col("place") - longest, F.lit(1)), 2 * longest + 1).alias("near"))
+    phrases = [near.select("doc_id", F.explode(_shingles(F.col("near"), n)).alias("phrase")) for n in short]
     near = near.select("doc_id", _shingles(F.col("near")).alias("near"))
 
     def windows(size: int) -> Column:
@@ -115,7 +119,10 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
                            lambda i: F.struct(F.lit(size).alias("size"), F.slice("near", i, length).alias("held")))
 
     read = near.where(F.size("near") > 0).select("doc_id", F.explode(F.concat(*(windows(m) for m in sizes))).alias("w"))
-    read = read.select("doc_id", "w.*").where(F.size("held") > 0).distinct()
+    read = read.select("doc_id", "w.*")
+    for found in phrases:
+        read = read.unionByName(found.select("doc_id", F.lit(1).alias("size"), F.array("phrase").alias("held")))
+    read = read.where(F.size("held") > 0).distinct()
     found = read.select("*", F.posexplode(_bands(F.col("held"), bands)).alias("band", "value")).join(
         F.broadcast(templates), ["size", "band", "value"])
     shared = F.size(F.array_intersect("template", "held")) / F.size("template")

@@ -181,14 +181,16 @@ def test_license_notices(spark):
     texts = [*ODD, f"{prose(1, 400)}. Released under the MIT license.\n{prose(2, 10)}", "LICENSED UNDER CC BY-NC 4.0",
              "The license of the club was released.", license_scan.NOTICES[2].text.replace("hereby", "thereby")]
     texts.append(texts[-1] + " " + texts[len(ODD)])
+    texts += ["All rights reserved", f"{prose(3, 300)} (c) 2020. ALL RIGHTS RESERVED! {prose(4, 9)}", "All rights are reserved."]
     found = {(r.doc_id, r.license) for r in license_scan.find_notices(documents(spark, texts)).collect()}
     n = len(ODD)
-    assert found == {(n, "MIT"), (n + 1, "CC-BY-NC-4.0"), (n + 3, "MIT"), (n + 4, "MIT")}
+    assert found == {(n, "MIT"), (n + 1, "CC-BY-NC-4.0"), (n + 3, "MIT"), (n + 4, "MIT"),
+                     *((n + k, "LicenseRef-All-Rights-Reserved") for k in (5, 6))}
 
 
 def test_every_large_part_of_a_notice_holds_a_marker():
     for notice in license_scan.NOTICES:
         own = license_scan.normal_words(notice.text)
         known = license_scan.markers(own)
-        shingles = [set(own[i:i + 5]) for i in range(len(own) - 4)]
+        shingles = [set(own[i:i + 5]) for i in range(max(1, len(own) - 4))]
         assert sum(not s & known for s in shingles) < 0.8 * len(shingles)
