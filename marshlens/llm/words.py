@@ -25,6 +25,7 @@ def byte_table(is_word_byte) -> np.ndarray:
 
 #: Words as runs of anything but ASCII white space.
 SPACED = byte_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
+SPACED[0] = 0x41  # NUL is part of a word too; no other byte counts as A, since letters are lower-cased
 #: Words as runs of digits, ASCII letters and all characters beyond ASCII.
 ALPHANUMERIC = byte_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
 

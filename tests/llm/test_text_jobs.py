@@ -35,7 +35,8 @@ def documents(spark, texts, schema="doc_id long, text string, words int, size st
     return spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], schema)
 
 
-ODD = [None, "", " \n\t ", "Ünï Çode — 漢字 <|endoftext|>", "one", "one two", "it's 3.5% of ALL", "x" * 5000, "a " * 3000]
+ODD = [None, "", " \n\t ", "Ünï Çode — 漢字 <|endoftext|>", "one", "one two", "it's 3.5% of ALL", "x" * 5000, "a " * 3000,
+       "nul\0byte in a word"]
 
 
 def test_words_are_those_of_the_patterns():
@@ -45,7 +46,7 @@ def test_words_are_those_of_the_patterns():
         for i, text in enumerate(ODD):
             expected = re.findall(pattern, lower(text or "").encode())
             start, stop = found.first[i], found.first[i + 1]
-            assert found.join(start, stop) == b" ".join(expected)
+            assert found.join(start, stop) == b" ".join(expected).replace(b"\0", b"A")
             assert len(set(found.hashes[start:stop].tolist())) == len(set(expected))
 
 
