@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marshlens.llm import (
-    decontamination, language_id, license_scan, main_text, near_duplicates, packing, token_counts, toxicity, url_filter,
-    vector_search,
+    decontamination, language_id, license_scan, main_text, near_duplicates, packing, source_mix, token_counts, toxicity,
+    url_filter, vector_search,
 )
 from marshlens.llm.samples import held_out
 from marshlens.sources.tables import read_table
@@ -21,6 +21,9 @@ SITE_RULES = (
     url_filter.Rule("block", "com", "/de/"),
 )
 
+#: Weights of the sources at the start and the end of the training, taken in turn; they weigh 5, 2 and 1 on the whole.
+SOURCE_WEIGHTS = ((6.0, 4.0), (2.0, 2.0), (0.0, 2.0))
+
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their place in training sequences of 1024 tokens."""
@@ -84,3 +87,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens by document length, with totals for every context limit."""
     return token_counts.length_histogram(read_table(spark, root, "documents", ["text"]))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document gives to a training mix of all sources, in the order of the training."""
+    docs = read_table(spark, root, "documents", ["doc_id", "source", "text"])
+    # One row per source: their number stays small however many documents there are.
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = F.array(*(F.array(*map(F.lit, pair)) for pair in SOURCE_WEIGHTS))
+    schedules = docs.select("source").distinct().select("source", F.get(weights, turn % len(SOURCE_WEIGHTS)).alias("weights"))
+    return source_mix.mix_sources(docs, schedules)
