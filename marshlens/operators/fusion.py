@@ -19,24 +19,21 @@ LOSS_LABELS = ["LOW", "MODERATE", "HIGH"]
 LAG_ROWS = (3, 12)
 
 
-def station_master(
+def station_profile(
     registry: DataFrame,
     accretion: DataFrame,
     latest: DataFrame,
     soil: DataFrame,
     history: DataFrame,
-    hydro_summary: DataFrame,
-    flooded: DataFrame,
     carbon: DataFrame,
     exposure: DataFrame,
     severity: DataFrame,
-    fence: DataFrame | None = None,
+    fence: DataFrame,
 ) -> DataFrame:
-    """One wide row per registry station.
+    """One row per registry station with everything but its hydrology.
 
-    Swamp marsh types are dropped (NULL types stay).  With ``fence`` (the
-    accretion outlier table), stations whose accretion median is above the
-    upper fence are dropped; stations without accretion data are kept.
+    Swamp marsh types are dropped (NULL types stay).  ``accretion_outlier`` marks stations whose accretion median is
+    above the upper fence of ``fence`` (the accretion outlier table); models don't learn from them but score them.
     """
     m = (
         registry.select("station_id", "lat", "lon", "elevation_m")
@@ -45,16 +42,23 @@ def station_master(
         .join(soil.select("station_id", "bulk_density", "percent_organic", "carbon_stock"), "station_id", "left")
         .join(carbon.select("station_id", "core_carbon_stock", "carbon_stock_validated"), "station_id", "left")
         .join(history, "station_id", "left")
-        .join(hydro_summary.drop("n_years"), "station_id", "left")
-        .join(flooded.select("station_id", "percent_flooded"), "station_id", "left")
         .join(exposure, "station_id", "left")
         .join(severity.select("station_id", "loss_fraction", "loss_severity"), "station_id", "left")
     )
     m = m.filter(~F.coalesce(F.col("marsh_type").isin("Swamp", "swamp"), F.lit(False)))
-    if fence is not None:
-        upper = fence.agg(F.max("upper_fence")).scalar()
-        m = m.filter(F.col("accretion_median").isNull() | (F.col("accretion_median") <= upper))
-    return m
+    upper = fence.agg(F.max("upper_fence")).scalar()
+    return m.withColumn("accretion_outlier", F.coalesce(F.col("accretion_median") > upper, F.lit(False)))
+
+
+def station_master(profile: DataFrame, hydro_summary: DataFrame, flooded: DataFrame) -> DataFrame:
+    """One wide row per registry station: its profile and the medians of its hydrology."""
+    return profile.join(hydro_summary.drop("n_years"), "station_id", "left").join(
+        flooded.select("station_id", "percent_flooded"), "station_id", "left")
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    """Rows that models may learn from: those of stations whose accretion is no outlier."""
+    return rows.filter(~F.col("accretion_outlier"))
 
 
 def fused_dataset(master: DataFrame, spectra: DataFrame, station_year: DataFrame) -> DataFrame:

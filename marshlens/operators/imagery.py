@@ -32,7 +32,7 @@ def clear_scene_rows(scenes: DataFrame, max_cloud_pct: float = 20.0) -> DataFram
     return _clear(scenes, max_cloud_pct).distinct()
 
 
-def _utc_years(first_year: int, last_year: int):
+def in_years(first_year: int, last_year: int):
     """A range on the raw timestamp (pushed to the scan) covering the calendar years in UTC."""
     start = F.lit(datetime(first_year, 1, 1, tzinfo=timezone.utc))
     end = F.lit(datetime(last_year + 1, 1, 1, tzinfo=timezone.utc))
@@ -68,7 +68,7 @@ def monthly_composite(
     task; the medians then group the distinct rows by pixel-month, which hold
     at most one observation per scene.  Indices are computed before the median.
     """
-    rows = clear_scene_rows(scenes.filter(_utc_years(first_year, last_year)), max_cloud_pct)
+    rows = clear_scene_rows(scenes.filter(in_years(first_year, last_year)), max_cloud_pct)
     rows = rows.select("*", utc_year(F.col("sensed_at")).alias("year"), utc_month(F.col("sensed_at")).alias("month"))
     return with_indices(rows).groupBy("row", "col", "year", "month").agg(
         *[F.median(c).alias(c) for c in BANDS + INDICES], F.count(F.lit(1)).alias("n_obs")

@@ -211,6 +211,25 @@ def nearest(
     )
 
 
+def beyond(left: DataFrame, right: DataFrame, radius: float, metric: str = "planar_km") -> DataFrame:
+    """Left rows that have no right row within ``radius``; both sides have ``lat`` and ``lon``.
+
+    An anti-join on square cells as wide as the radius: a left row goes at the first right row found close by, and no
+    distance is kept.  Left rows without a position, and all of them if ``right`` is empty, stay.
+    """
+    cands = right.select(F.col("lat").alias("_clat"), F.col("lon").alias("_clon")).filter(
+        F.col("_clat").isNotNull() & F.col("_clon").isNotNull()).distinct()
+    max_abs_lat = 0.0
+    if metric == "haversine_km":
+        max_abs_lat = cands.select(F.abs("_clat").alias("y")).union(left.select(F.abs("lat"))).agg(F.max("y")).first()[0] or 0.0
+    sides = _cell_size(metric, radius, max_abs_lat)
+    hood = _neighbourhood(cands, sides)
+    cy, cx = _cells(F.col("lat"), F.col("lon"), sides)
+    keyed = left.select("*", cy, cx)
+    close = distance(metric, keyed["lat"], keyed["lon"], hood["_clat"], hood["_clon"]) <= radius
+    return keyed.join(hood, (keyed["_cy"] == hood["_cy"]) & (keyed["_cx"] == hood["_cx"]) & close, "left_anti").select(*left.columns)
+
+
 def _unbounded(points, cands, fields, metric, stats, small) -> DataFrame:
     span_deg = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], 1e-9)
     abs_lat = float(stats["abs_lat"] or 0.0)

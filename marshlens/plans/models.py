@@ -22,11 +22,11 @@ from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
 from marshlens.operators import imagery as im
 from marshlens.operators.raster import carbon_map_agreement
-from marshlens.plans.common import materialised, output_dir, table
+from marshlens.plans.common import CELL_TABLES, STATION_TABLES, kept, materialised, output_dir, table
 from marshlens.session import cut_lineage
 from marshlens.sources.files import write_table
 from marshlens.sources.tables import stream_path
-from marshlens.streaming.jobs import read_if_there
+from marshlens.streaming.keyed import read_if_there
 
 CARBON_TARGET = "carbon_stock"
 # Carbon features per habitat group: brackish marshes use four, the other groups eight.
@@ -46,19 +46,22 @@ def _now() -> datetime.datetime:
 # --------------------------------------------------------------------------- fused data
 
 
+def _station_profile(spark: SparkSession, root: str) -> DataFrame:
+    return fusion.station_profile(
+        pg.station_registry_clean(spark, root), pg.accretion_summary(spark, root), pg.latest_marsh(spark, root),
+        pg.soil_means(spark, root), pg.loss_history(spark, root), cores.station_carbon(spark, root),
+        storms.storm_exposure(spark, root), pg.loss_severity(spark, root), pg.accretion_outliers_removed(spark, root))
+
+
 def station_master_build(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per station from every cleaned ground source, carbon, loss history and storms."""
     return fusion.station_master(
-        pg.station_registry_clean(spark, root), pg.accretion_summary(spark, root), pg.latest_marsh(spark, root),
-        pg.soil_means(spark, root), pg.loss_history(spark, root), pg.hydro_station_summary(spark, root),
-        pg.flooded_summary(spark, root), cores.station_carbon(spark, root), storms.storm_exposure(spark, root),
-        pg.loss_severity(spark, root), fence=pg.accretion_outliers_removed(spark, root),
-    )
+        _station_profile(spark, root), pg.hydro_station_summary(spark, root), pg.flooded_summary(spark, root))
 
 
 def fused_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     """Station-month table: master, station spectra, yearly hydrology and the loss label."""
-    return materialised(spark, root, "fused", lambda: fusion.fused_dataset(
+    return materialised(spark, root, "fused", STATION_TABLES, lambda: fusion.fused_dataset(
         station_master_build(spark, root), imagery.station_month_spectra(spark, root), pg.hydro_station_year(spark, root)
     ).withColumn("habitat", lookup(HABITAT_GROUPS, F.col("marsh_type"))))
 
@@ -73,11 +76,12 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    return materialised(spark, root, "features", lambda: fusion.with_model_features(fused_dataset_build(spark, root)))
+    return materialised(spark, root, "features", STATION_TABLES,
+                        lambda: fusion.with_model_features(fused_dataset_build(spark, root)))
 
 
 def _loss_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_record(_feature_rows(spark, root))
+    latest = fusion.training_rows(latest_record(_feature_rows(spark, root)))
     return complete_cases(latest, loss_tree.LOSS_FEATURES).filter(F.col("loss_severity").isNotNull())
 
 
@@ -92,6 +96,16 @@ def _fit_and_save_loss(spark: SparkSession, root: str, path: str | None = None):
     return model, path, rows
 
 
+def saved_loss_model(spark: SparkSession, root: str) -> str:
+    """Folder of the land-loss tree of these tables; trained when they have changed since the last call."""
+    return kept(spark, root, "loss_model", STATION_TABLES, lambda: _fit_and_save_loss(spark, root)[1])
+
+
+def saved_carbon_models(spark: SparkSession, root: str) -> str:
+    """Folder of the carbon models of these tables; trained when they have changed since the last call."""
+    return kept(spark, root, "carbon_models", STATION_TABLES, lambda: _fit_and_save_carbon(spark, root)[1])
+
+
 def loss_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the land-loss tree; one row describing the saved model."""
     model, path, rows = _fit_and_save_loss(spark, root)
@@ -127,10 +141,8 @@ def station_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loss_rescore(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Score every complete station-month with the saved tree (trained and saved first if no path is given)."""
-    if model_path is None:
-        _, model_path, _ = _fit_and_save_loss(spark, root)
-    model, feats = loss_tree.load(spark, model_path)
+    """Score every complete station-month with a saved tree, by default that of these tables."""
+    model, feats = loss_tree.load(spark, model_path or saved_loss_model(spark, root))
     rows = complete_cases(_feature_rows(spark, root), feats)
     return loss_tree.score(model, rows, feats).select(
         "station_id", "year", "month", "loss_predicted", "loss_probability", "risk_level",
@@ -147,7 +159,8 @@ def decision_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def temporal_holdout(spark: SparkSession, root: str, train_share: float = 0.6, horizon: int = 3) -> DataFrame:
     """Train on the earliest years, test on the next ``horizon`` years: macro AUC, macro F1, test counts."""
-    rows = complete_cases(_feature_rows(spark, root), loss_tree.LOSS_FEATURES).filter(F.col("loss_severity").isNotNull())
+    rows = complete_cases(fusion.training_rows(_feature_rows(spark, root)), loss_tree.LOSS_FEATURES).filter(
+        F.col("loss_severity").isNotNull())
     years = sorted(r["year"] for r in rows.select("year").distinct().collect())
     schema = "train_years array<int>, test_years array<int>, auc_macro_ovr double, f1_macro double, n_test long, n_high long"
     if len(years) < 4:
@@ -231,7 +244,7 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _carbon_rows(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_record(fused_dataset_build(spark, root)).filter(F.col("habitat").isNotNull())
+    latest = fusion.training_rows(latest_record(fused_dataset_build(spark, root))).filter(F.col("habitat").isNotNull())
     return latest.filter(F.col(CARBON_TARGET).isNotNull())
 
 
@@ -273,10 +286,8 @@ def _score_carbon(models: dict, rows: DataFrame) -> DataFrame:
 
 
 def carbon_rescore(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Score every complete station-month with its habitat's saved model."""
-    if model_path is None:
-        _, model_path = _fit_and_save_carbon(spark, root)
-    models = gp.load(spark, model_path)
+    """Score every complete station-month with its habitat's saved model, by default those of these tables."""
+    models = gp.load(spark, model_path or saved_carbon_models(spark, root))
     fused = fused_dataset_build(spark, root).filter(F.col("habitat").isin(list(models)))
     parts = [_complete_for(fused, h) for h in models] or [fused.limit(0)]
     rows = parts[0]
@@ -389,25 +400,27 @@ def fallback_scores(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- grid cells
 
 
-def _pixel_station_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Stations' latest spectra with their loss label, habitat and carbon stock."""
-    latest = latest_record(fused_dataset_build(spark, root))
-    return latest.select(
-        "station_id", "habitat", "loss_severity", CARBON_TARGET,
-        *[F.col(c.upper() if c in ("ndvi", "ndwi", "evi") else c).alias(c) for c in PIXEL_FEATURES],
-    )
+def _latest_spectra(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's latest month with all features that cells share with stations."""
+    tables = ["station_registry", "scene_pixels"]
+    return materialised(spark, root, "latest_spectra", tables, lambda: latest_record(
+        complete_cases(imagery.station_month_spectra(spark, root), PIXEL_FEATURES)).select("station_id", *PIXEL_FEATURES))
+
+
+def _pixel_loss_tree(spark: SparkSession, root: str):
+    labelled = pg.loss_severity(spark, root).filter(F.col("loss_severity").isNotNull()).select("station_id", "loss_severity")
+    return loss_tree.fit(_latest_spectra(spark, root).join(labelled, "station_id"), PIXEL_FEATURES)
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
     from marshlens.plans.spatial import typed_cells
 
-    return materialised(spark, root, "cells", lambda: typed_cells(spark, root))
+    return materialised(spark, root, "cells", CELL_TABLES, lambda: typed_cells(spark, root))
 
 
 def pixel_loss(spark: SparkSession, root: str) -> DataFrame:
     """Land-loss risk of every grid cell from a tree on the spectral features cells share with stations."""
-    train = complete_cases(_pixel_station_rows(spark, root), PIXEL_FEATURES).filter(F.col("loss_severity").isNotNull())
-    model = loss_tree.fit(train, PIXEL_FEATURES)
+    model = _pixel_loss_tree(spark, root)
     cells = _cells(spark, root).select("row", "col", "lat", "lon", "marsh_type", *PIXEL_FEATURES)
     # One map-only pass over the grid: cells missing a feature keep NULL scores.
     scored = loss_tree.score(model, cells, PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
@@ -416,8 +429,9 @@ def pixel_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def _pixel_carbon_models(spark: SparkSession, root: str, min_stations: int) -> dict:
     """Per-habitat GPs on the spectral features cells share with stations (habitats with enough stations)."""
-    stations = _pixel_station_rows(spark, root).filter(F.col(CARBON_TARGET).isNotNull() & F.col("habitat").isNotNull())
-    stations = complete_cases(stations, PIXEL_FEATURES)
+    carbon = pg.soil_means(spark, root).filter(F.col(CARBON_TARGET).isNotNull()).select("station_id", CARBON_TARGET)
+    habitats = ground.habitat_groups(pg.latest_marsh(spark, root)).select("station_id", "habitat")
+    stations = _latest_spectra(spark, root).join(carbon, "station_id").join(habitats, "station_id")
     counts = {r["habitat"]: r["n"] for r in stations.groupBy("habitat").agg(F.count(F.lit(1)).alias("n")).collect()}
     eligible = [h for h, n in counts.items() if n >= min_stations]
     return gp.fit(stations.filter(F.col("habitat").isin(eligible)), PIXEL_FEATURES, CARBON_TARGET) if eligible else {}
@@ -449,8 +463,7 @@ def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataF
 
 def scored_grid(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
     """Every grid cell with loss risk and carbon, in one chain over the cells (no join of two grids)."""
-    train = complete_cases(_pixel_station_rows(spark, root), PIXEL_FEATURES).filter(F.col("loss_severity").isNotNull())
-    tree = loss_tree.fit(train, PIXEL_FEATURES)
+    tree = _pixel_loss_tree(spark, root)
     cells = loss_tree.score(tree, _grid_cells(spark, root), PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
     cells = cells.select("row", "col", "lat", "lon", "marsh_type", "habitat", *PIXEL_FEATURES, "loss_probability",
                          "risk_level")
@@ -536,21 +549,20 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _features_of(spark: SparkSession, root: str, stations: DataFrame) -> DataFrame:
-    """Station-month features of some stations, built from the stored tables."""
-    def own(df: DataFrame) -> DataFrame:
-        return df.join(stations, "station_id", "left_semi")
-
-    spectra = im.station_month_spectra(table(spark, root, "scene_pixels"), own(pg.station_registry_clean(spark, root)))
-    fused = fusion.fused_dataset(own(station_master_build(spark, root)), spectra, own(pg.hydro_station_year(spark, root)))
+def _observed_features(profile: DataFrame, scenes: DataFrame, hydrology: DataFrame) -> DataFrame:
+    """Station-month features of profiled stations from their scene pixels and hydrology rows."""
+    yearly = ground.hydro_station_year(hydrology)
+    master = fusion.station_master(profile, ground.hydro_station_summary(yearly), ground.flooded_summary(hydrology))
+    fused = fusion.fused_dataset(master, im.station_month_spectra(scenes, profile), yearly)
     return fusion.with_model_features(fused.withColumn("habitat", lookup(HABITAT_GROUPS, F.col("marsh_type"))))
 
 
 def stream_rescore(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Every station-month's latest score; stations are scored anew whenever scene or hydrology rows arrive for them.
 
-    A folder given as ``base`` keeps the models, the scores and the stream's progress between runs: the models are
-    trained on the first run only, and later runs score what has arrived since.
+    A folder given as ``base`` keeps the models, the observations at stations, the scores and the stream's progress
+    between runs: the models are trained on the first run only, and later runs score what has arrived since.  The
+    slowly changing ground sources are read once per run.
     """
     from marshlens.streaming import rescore
 
@@ -561,19 +573,24 @@ def stream_rescore(spark: SparkSession, root: str, base: str | None = None) -> D
         _, carbon_path = _fit_and_save_carbon(spark, root, f"{base}/carbon_model")
         saved = (loss_path, carbon_path)
         spark.createDataFrame([saved], SAVED_MODELS).write.parquet(f"{base}/models")
-    arrivals = rescore.arriving_stations(spark, stream_path(root, "scene_pixels"), stream_path(root, "hydro_yearly"),
-                                         pg.station_registry_clean(spark, root))
-    rescore.stream_scores(spark, arrivals, lambda stations: _features_of(spark, root, stations), *saved,
-                          f"{base}/scores", f"{base}/checkpoint")
+    arrivals = rescore.arriving_observations(spark, stream_path(root, "scene_pixels"), stream_path(root, "hydro_yearly"),
+                                             pg.station_registry_clean(spark, root))
+    profile = cut_lineage(_station_profile(spark, root))
+    rescore.stream_scores(spark, arrivals, profile, _observed_features, *saved, f"{base}/observations", f"{base}/scores",
+                          f"{base}/checkpoint")
     return rescore.read_scores(spark, f"{base}/scores")
 
 
-def station_month_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loss risk and soil carbon with its 95% interval for every station-month, from saved and reloaded models."""
+def station_month_scores(spark: SparkSession, root: str, out: str | None = None, loss_path: str | None = None,
+                         carbon_path: str | None = None) -> DataFrame:
+    """Loss risk and soil carbon with its 95% interval for every station-month, by saved models.
+
+    Without paths, the models of these tables are taken; they are only trained when the tables have changed.
+    """
     from marshlens.streaming.rescore import score_station_months
 
-    tree, feats = loss_tree.load(spark, _fit_and_save_loss(spark, root)[1])
-    models = gp.load(spark, _fit_and_save_carbon(spark, root)[1])
+    tree, feats = loss_tree.load(spark, loss_path or saved_loss_model(spark, root))
+    models = gp.load(spark, carbon_path or saved_carbon_models(spark, root))
     keys = ["station_id", "year", "month"]
     marsh = pg.latest_marsh(spark, root).select("station_id", "marsh_type")
     rows = imagery.station_month_spectra(spark, root).select(*keys).join(_feature_rows(spark, root), keys, "left")

@@ -29,10 +29,10 @@ def ndvi_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stations(spark: SparkSession, root: str) -> DataFrame:
-    from marshlens.plans.common import materialised
+    from marshlens.plans.common import STATION_TABLES, materialised
     from marshlens.plans.models import station_scores
 
-    return materialised(spark, root, "station_scores", lambda: station_scores(spark, root))
+    return materialised(spark, root, "station_scores", STATION_TABLES, lambda: station_scores(spark, root))
 
 
 def station_filter(spark: SparkSession, root: str, marsh_types: list[str] | None = None,
@@ -80,10 +80,10 @@ def storm_impact_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every grid cell with its loss risk and carbon prediction (stored once per session)."""
-    from marshlens.plans.common import materialised
+    from marshlens.plans.common import SCORED_CELL_TABLES, materialised
     from marshlens.plans.models import scored_grid
 
-    return materialised(spark, root, "scored_cells", lambda: scored_grid(spark, root))
+    return materialised(spark, root, "scored_cells", SCORED_CELL_TABLES, lambda: scored_grid(spark, root))
 
 
 def parcel_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -137,16 +137,17 @@ def unmonitored_high_risk(spark: SparkSession, root: str, min_km: float = 5.0, m
 
     Distances are planar (degrees times 111 km) by default; ``metric="haversine_km"`` gives great-circle km.
     """
-    from marshlens.operators.spatial import nearest
+    from marshlens.operators.spatial import beyond, nearest
     from marshlens.plans.spatial import located_stations
 
+    stations = located_stations(spark, root).select(F.col("station_id").alias("nearest_station_id"), "lat", "lon")
     high = parcel_metrics(spark, root).filter(F.col("loss_probability") > rp.HIGH_RISK)
     near = nearest(
-        high, located_stations(spark, root).select(F.col("station_id").alias("nearest_station_id"), "lat", "lon"),
+        beyond(high, stations, min_km, metric), stations,
         ["row", "col"], ("lat", "lon"), ("lat", "lon"), payload=["nearest_station_id"], order=["nearest_station_id"],
         metric=metric, max_dist=None, dist_col="dist_to_nearest_station_km",
     )
-    return near.filter(F.col("dist_to_nearest_station_km") > min_km).orderBy(
+    return near.orderBy(
         F.col("loss_probability").desc(), "row", "col"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marshlens.plans.common import output_dir
 from marshlens.sources.tables import stream_path
-from marshlens.streaming import jobs
+from marshlens.streaming import composites, jobs
 
 
 def _folders(spark: SparkSession, name: str, base: str | None) -> str:
@@ -38,3 +38,10 @@ def scene_ingest(spark: SparkSession, root: str, base: str | None = None) -> Dat
         spark, stream_path(root, "scene_pixels"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
     return jobs.read_scenes(spark, f"{base}/table")
+
+
+def incremental_composites(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Monthly composites, of which each delivery of scene files recomputes only those that it touches."""
+    base = _folders(spark, "incremental_composites", base)
+    composites.stream_composites(spark, stream_path(root, "scene_pixels"), base)
+    return composites.read_composites(spark, base)

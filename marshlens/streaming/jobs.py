@@ -11,15 +11,14 @@ job rewrites a whole table per batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marshlens.functions.timeparts import utc_month, utc_year
 from marshlens.operators.ground import HYDRO_MEANS, hydro_rows
 from marshlens.functions.keys import strip_ws
-from marshlens.session import cut_lineage
+from marshlens.streaming.keyed import add_versions, read_current, read_if_there
 
 HYDRO_SCHEMA = T.StructType([
     T.StructField("station_id", T.StringType()),
@@ -49,17 +48,7 @@ SCENE_SCHEMA = T.StructType([
 ])
 
 
-BUCKETS = 64
-
-
-def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table, or no rows if its folder doesn't exist.  Any other failure is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+SENSOR_YEAR = ["station_id", "year"]
 
 
 def _run(writer, trigger_once: bool = True):
@@ -119,11 +108,10 @@ def read_station_year(spark: SparkSession, target: str) -> DataFrame:
 def stream_latest_upsert(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
-    """Merge arriving hydrology rows into a table of the latest received row per (sensor, year).
+    """Keep a table of the latest received row per (sensor, year) as hydrology rows arrive.
 
-    The table is split into buckets by station.  A batch is merged with the stored
-    rows of the buckets it touches and only those are rewritten, so the table
-    always holds one row per key, and re-applying rows changes nothing.
+    A batch adds its own latest rows and rewrites nothing that is stored, so no crash can lose a row, and re-applying
+    rows changes nothing.
     """
     reader = spark.readStream.schema(HYDRO_SCHEMA)
     if max_files_per_trigger:
@@ -131,13 +119,7 @@ def stream_latest_upsert(
     rows = reader.parquet(source).withColumn("station_id", strip_ws(F.col("station_id")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(newest_per_key(batch).withColumn("bucket", _bucket(F.col("station_id"))))
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        stored = read_latest(spark, target, batch.schema).filter(F.col("bucket").isin(touched))
-        merged = newest_per_key(stored.unionByName(batch)).withColumn("bucket", _bucket(F.col("station_id")))
-        # Stored apart first, since the folders that it reads are the ones it replaces.
-        cut_lineage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket").parquet(target)
+        add_versions(newest_per_key(batch), target, batch_id, SENSOR_YEAR, F.col("received_at"))
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer)
@@ -145,7 +127,7 @@ def stream_latest_upsert(
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
     """One row per (station_id, year): the whole row with the latest ``received_at``."""
-    cols = [f.name for f in HYDRO_SCHEMA.fields]
+    cols = HYDRO_SCHEMA.names
     return (
         rows.groupBy("station_id", "year")
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at")).alias("r"))
@@ -153,13 +135,9 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(station_id: Column) -> Column:
-    return F.pmod(F.xxhash64(station_id), F.lit(BUCKETS)).cast("int")
-
-
-def read_latest(spark: SparkSession, target: str, schema: T.StructType = HYDRO_SCHEMA) -> DataFrame:
+def read_latest(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table; no rows if nothing has been merged yet."""
-    return read_if_there(spark, target, schema).select(*schema.names)
+    return read_current(spark, target, HYDRO_SCHEMA, SENSOR_YEAR, F.col("received_at"))
 
 
 # --------------------------------------------------------------------------- scene ingestion

@@ -64,7 +64,7 @@ def test_shared_inputs_follow_the_tables(spark, root, tmp_path):
         "row < 2").write.parquet(str(copy / "grid_strips.parquet"))
 
     def cells():
-        return common.materialised(spark, str(copy), "cells-test", lambda: grids.raster_to_pixels(spark, str(copy))).count()
+        return common.materialised(spark, str(copy), "cells-test", ["grid_strips"], lambda: grids.raster_to_pixels(spark, str(copy))).count()
 
     before = cells()
     spark.read.parquet(f"{root}/grid_strips.parquet").filter("row >= 2").write.mode("append").parquet(
@@ -286,3 +286,46 @@ def test_map_agreement(spark):
     rows = raster.carbon_map_agreement(cells.select("*", lon.alias("lon"), lat.alias("lat")).drop("col"), strips).collect()
     assert [(r.marsh_type, r.n_cells, r.map_mean, r.n_scored, r.covered) for r in rows] == [("Fresh", 2, 0.375, 1, 0.0)]
     assert (rows[0].bias, rows[0].rmse) == (pytest.approx(0.1), pytest.approx(0.1))
+
+
+def copy_tables(spark, root, folder, names):
+    for name in names:
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+
+
+def test_outliers_are_scored_but_not_learnt_from(spark, root, tmp_path, monkeypatch):
+    names = [n for n in common.STATION_TABLES if n != "accretion_plots"]
+    copy_tables(spark, root, tmp_path, names)
+    scored = models.loss_model_scores(spark, root).select("station_id").orderBy("station_id").first()[0]
+    plots = spark.read.parquet(f"{root}/accretion_plots.parquet")
+    extreme = F.when(F.col("site_id").startswith(scored), 9999.0).otherwise(F.col("fullterm_mm_yr"))
+    more = spark.createDataFrame([(f"{scored}-A09", 9999.0)], "site_id string, fullterm_mm_yr double")
+    plots.withColumn("fullterm_mm_yr", extreme).unionByName(more, allowMissingColumns=True).write.parquet(
+        str(tmp_path / "accretion_plots.parquet"))
+    learnt = []
+    fit = loss_tree.fit
+    monkeypatch.setattr(loss_tree, "fit", lambda rows, *a, **k: learnt.append(rows) or fit(rows, *a, **k))
+    found = models.station_month_scores(spark, str(tmp_path)).filter(F.col("station_id") == scored)
+    assert found.filter("loss_probability is not null").count() > 0
+    assert learnt[0].filter(F.col("station_id") == scored).isEmpty() and len(learnt) == 1
+    models.station_month_scores(spark, str(tmp_path))
+    assert len(learnt) == 1  # the saved model is used again
+
+
+def test_cells_are_scored_from_their_own_tables(spark, root, tmp_path):
+    copy_tables(spark, root, tmp_path, ["grid_strips", "landcover_points", "station_registry", "land_water", "scene_pixels"])
+    assert models.pixel_loss(spark, str(tmp_path)).filter("loss_probability is not null").count() > 0
+
+
+@pytest.mark.parametrize("metric", ["planar_km", "haversine_km"])
+def test_rows_beyond_a_distance(spark, metric):
+    chance = np.random.default_rng(5)
+    points = [(i, *map(float, p)) for i, p in enumerate(chance.uniform([28.5, -93.5], [30.5, -88.5], (400, 2)))]
+    near = [tuple(map(float, p)) for p in chance.uniform([28.5, -93.5], [30.5, -88.5], (60, 2))]
+    left = spark.createDataFrame([*points, (400, None, -90.0)], "id int, lat double, lon double")
+    right = spark.createDataFrame([*near, (None, -90.0)], "lat double, lon double")
+    found = {r.id for r in spatial.beyond(left, right, 25.0, metric).collect()}
+    pairs = left.join(right.toDF("y", "x"), F.lit(True)).withColumn("d", spatial.distance(metric, *map(F.col, ("lat", "lon", "y", "x"))))
+    close = {r.id for r in pairs.filter("d <= 25").select("id").distinct().collect()}
+    assert 0 < len(close) < 400 and found == set(range(401)) - close
+    assert spatial.beyond(left, right.limit(0), 25.0, metric).count() == 401

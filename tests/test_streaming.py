@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marshlens.operators import ground
-from marshlens.streaming import jobs
+from marshlens.operators import ground, imagery
+from marshlens.streaming import composites, jobs, keyed
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 
@@ -87,3 +87,40 @@ def test_scene_ingest_quarantines_and_drops_redeliveries(spark, scratch):
     raw = spark.read.parquet(src)
     valid = raw.filter(F.col("row").between(0, 6599) & F.col("col").between(0, 16895) & F.col("scl").between(0, 11))
     assert n1 == valid.distinct().count()
+
+
+def test_composites_follow_deliveries(spark, scratch):
+    scenes = spark.read.parquet(os.path.join(data_dir("odd"), "scene_pixels.parquet"))
+    landing = os.path.join(scratch, "landing")
+    # Rows of one month come in several deliveries, late ones among them.
+    parts = scenes.withColumn("part", F.pmod(F.hash("scene_id", "row"), F.lit(3))).persist()
+    for part in range(3):
+        parts.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+        if part:
+            composites.stream_composites(spark, landing, f"{scratch}/job", max_files_per_trigger=1)
+    scenes.coalesce(1).write.mode("append").parquet(landing)
+    composites.stream_composites(spark, landing, f"{scratch}/job")
+    wanted = imagery.monthly_composite(scenes)
+    columns = wanted.columns
+    assert_same_rows(rows_of_spark(composites.read_composites(spark, f"{scratch}/job").select(*columns), columns),
+                     rows_of_spark(wanted, columns))
+
+    written = spark.read.parquet(f"{scratch}/job/composites/batches").groupBy("batch").count().collect()
+    written = {r["batch"]: r["count"] for r in written}
+    clear = imagery.clear_scene_rows(parts.filter("part = 2").drop("part"))
+    months = F.trunc("sensed_at", "month")
+    assert written[2] <= clear.select("row", "col", months).distinct().count() < wanted.count()
+    assert 3 not in written  # a repeated delivery touches nothing
+
+
+def test_current_rows_survive_compaction(spark, scratch):
+    table, schema = f"{scratch}/keyed", "key int, value int"
+    for batch in range(7):
+        rows = spark.createDataFrame([(batch, batch), (0, batch), (100 - batch, 0)], schema).dropDuplicates(["key"])
+        rows = rows.withColumn("value", F.when(F.col("key") == 0, batch).otherwise(F.col("value")))
+        keyed.add_versions(rows, table, batch, ["key"], compact_every=3)
+    assert spark.read.parquet(f"{table}/bases").count() == 2
+    found = {tuple(r) for r in keyed.read_current(spark, table, rows.schema, ["key"]).collect()}
+    assert found == {(0, 6), *((k, k) for k in range(1, 7)), *((100 - k, 0) for k in range(7))}
+    largest = keyed.read_current(spark, table, rows.schema, ["key"], newest=-F.col("value")).filter("key = 0").first()
+    assert largest["value"] <= 6
