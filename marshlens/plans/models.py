@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from marshlens.functions.classify import HABITAT_GROUPS, PIXEL_BANDS, lookup
 from marshlens.models import gp, loss_tree, metrics
+from marshlens.models.validation_runs import validation_runs
 from marshlens.operators import fusion, ground, profile
 from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
@@ -367,6 +369,22 @@ def carbon_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def carbon_validation_runs(spark: SparkSession, root: str, runs: int = 100) -> DataFrame:
+    """Scores of repeated spatially blocked validations of the carbon models, whose parameter searches start elsewhere."""
+    spectra = latest_record(imagery.station_month_spectra(spark, root)).select(
+        "station_id", F.col("ndvi").alias("NDVI"), F.col("evi").alias("EVI"))
+    rows = pg.accretion_outliers_removed(spark, root).select("station_id")
+    for part in (spectra, pg.soil_means(spark, root).drop("n_samples"), pg.hydro_station_summary(spark, root).drop("n_years"),
+                 pg.station_registry_clean(spark, root), ground.habitat_groups(pg.latest_marsh(spark, root))):
+        rows = rows.join(part, "station_id")
+    rows = cut_lineage(rows)
+    folded = []
+    for habitat in CARBON_FEATURES:
+        own = _complete_for(rows, habitat)
+        folded.append(own.join(ground.spatial_folds(own).select("station_id", "fold"), "station_id"))
+    return validation_runs(reduce(DataFrame.unionByName, folded), CARBON_FEATURES, CARBON_TARGET, runs)
+
+
 # Features of the fallback models: none comes from soil samples, the severity label or a target.
 FALLBACK_LOSS_FEATURES = [f for f in loss_tree.LOSS_FEATURES if f not in ("bulk_density", "percent_organic")]
 FALLBACK_ACCRETION_FEATURES = ["tidal_amplitude_annual_mean", "elevation_m", "flood_depth_annual_mean",

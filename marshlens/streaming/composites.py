@@ -43,6 +43,8 @@ def stream_composites(spark: SparkSession, source: str, base: str, max_files_per
         months = [(r["year"], r["month"]) for r in clear.select("year", "month").distinct().collect()]
         held = read_if_there(spark, f"{base}/rows", STORED).filter((F.col("batch") < batch_id) & _any_of(months))
         new = clear.join(held, [clear[c].eqNullSafe(held[c]) for c in columns], "left_anti")
+        # A small delivery gives one file a month, and a large one up to sixteen.
+        new = new.repartition("year", "month", F.col("row") % 16)
         new.write.mode("overwrite").partitionBy("year", "month").parquet(f"{base}/rows/batch={batch_id}")
         clear.unpersist()
 
