@@ -26,6 +26,9 @@ from marshlens.llm.words import batches_of_text
 SIZES = (3, 4)
 BITS = 20
 UNKNOWN = "und"
+#: The least part of a text's n-grams that its language must hold.  Held-out documents of learnt languages have 0.49 or more,
+#: counted over their plain words; Italian, Dutch, Portuguese, Polish and Swedish texts had 0.41 at most.
+KNOWN = 0.45
 #: Characters that are hashed at once; an n-gram takes some forty bytes meanwhile.
 CHARACTERS = 1 << 19
 _LETTER = re.compile(r"[^\W\d_]")
@@ -56,10 +59,8 @@ class LanguageFilters:
         self.false_positive = bits.mean(axis=0) ** 2
         self.table = np.packbits(bits, axis=1, bitorder="little")
 
-    def __call__(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its part, from 0 to 1, in the corrected hits of all languages."""
-        if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    def shares(self, texts: Sequence[str | None]) -> np.ndarray:
+        """Per text and language, the part of the text's n-grams that the language holds, less the false positives."""
         hashes, owner = ngram_hashes(texts, SIZES)
         first, second = _slots(hashes)
         held = self.table[first] & self.table[second]
@@ -67,15 +68,34 @@ class LanguageFilters:
         share = np.stack([
             np.bincount(owner, held[:, k >> 3] >> (k & 7) & 1, minlength=len(texts)) / total
             for k in range(len(self.languages))], axis=1)
-        share = np.maximum(share - self.false_positive, 0) / np.maximum(1 - self.false_positive, 1e-9)
+        return np.maximum(share - self.false_positive, 0) / np.maximum(1 - self.false_positive, 1e-9)
+
+    def __call__(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its part, from 0 to 1, in the corrected hits of all, and whether it is a learnt one."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
+        share = self.shares(texts)
         best = share.argmax(axis=1)
         known = np.array([t is not None and _LETTER.search(t) is not None for t in texts], dtype=bool)
         score = np.where(known, share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-9), 0.0)
-        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], score
+        learnt = known & (share.max(axis=1) >= KNOWN)
+        # Numbers, addresses and keys are in no language; a text that holds many is judged by its plain words.
+        again = np.flatnonzero(known & ~learnt)
+        if len(again):
+            learnt[again] = self.shares([plain_words(texts[i]) for i in again]).max(axis=1) >= KNOWN
+        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], score, learnt
+
+
+def plain_words(text: str) -> str:
+    """The words of a text that are made of letters alone, but for punctuation around them."""
+    return " ".join(word for word in text.split() if word.strip(".,;:!?\"'()").isalpha())
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, sample: int = 8_000) -> DataFrame:
-    """`docs` with columns lang_pred and lang_score, replaced if there.  labelled: doc_id, text and lang.
+    """`docs` with columns lang_pred, lang_score and lang_known, replaced if there.  labelled: doc_id, text and lang.
+
+    lang_known tells whether the text is in one of the learnt languages at all; lang_pred is the likeliest of them anyway.
+    Repeated rows are judged once each.
 
     The filters are made from at most `sample` labelled documents, shared evenly among the languages.
     """
@@ -86,10 +106,12 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample: int = 8_000)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             found = [filters.value(texts[part]) for part in batches_of_text(texts, CHARACTERS)]
-            languages = pa.array([x for languages, _ in found for x in languages], pa.string())
-            scores = pa.array(np.concatenate([np.empty(0), *(s for _, s in found)]), pa.float64())
-            yield batch.append_column("lang_pred", languages).append_column("lang_score", scores)
+            languages = pa.array([x for languages, _, _ in found for x in languages], pa.string())
+            scores = pa.array(np.concatenate([np.empty(0), *(s for _, s, _ in found)]), pa.float64())
+            learnt = pa.array([bool(x) for _, _, known in found for x in known], pa.bool_())
+            yield batch.append_column("lang_pred", languages).append_column("lang_score", scores).append_column("lang_known", learnt)
 
-    rows = docs.drop("lang_pred", "lang_score")
+    rows = docs.drop("lang_pred", "lang_score", "lang_known")
     return rows.mapInArrow(identify, T.StructType([
-        *rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
+        *rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()),
+        T.StructField("lang_known", T.BooleanType())]))

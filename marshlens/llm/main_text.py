@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,7 +39,9 @@ SHORT = 70
 DENSE = 0.25
 LINKED = 0.5
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+#: As in browsers, a quote only opens a value right after an equals sign; elsewhere it is a character like any other.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 _NAME = (r"(?:ads?|advert\w*|adverti[sz]ement|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|"
@@ -104,6 +107,7 @@ def blocks_of(page: str) -> Iterator[Block]:
     parts: list[str] = []
     linked: list[str] = []
     around = [Container()]
+    opened: Counter[str] = Counter()
     leaf, in_link, at = False, False, 0
 
     def close() -> Iterator[Block]:
@@ -139,9 +143,12 @@ def blocks_of(page: str) -> Iterator[Block]:
             leaf = in_link = False
             if not closing:
                 around.append(_inside(around[-1], tag, attributes))
-            elif any(c.tag == tag for c in around):
-                while around.pop().tag != tag:
-                    pass
+                opened[tag] += 1
+            elif opened[tag]:
+                last = ""
+                while last != tag:
+                    last = around.pop().tag
+                    opened[last] -= 1
         elif tag in _LEAVES:
             yield from close()
             leaf = not closing and bool(_HIDDEN.search(attributes) or _is_named(attributes))

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -191,3 +192,21 @@ def test_jobs_run_on_tables_with_nulls_and_repeats(spark, job, table):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     rows = job(spark, root).count()
     assert rows == spark.read.parquet(f"{root}/{table}.parquet").count() if table else rows > 0
+
+
+def test_stray_quotes_in_tags_lose_no_text():
+    text = "It was in the morning that the people of the town went to the river, and there they saw what had been left."
+    for tag in ('p title="5" wide"', "p it's", 'p title= "a > b" x', "p class='x' \"", 'p data-a=5" data-b', "p =", 'p title=""'):
+        page = f"<article><{tag}>{text}</p><p title=\"7\" high\">{text} Again.</p><p>{text} The end.</p></article>"
+        assert main_text.main_text(page) == "\n\n".join([text, f"{text} Again.", f"{text} The end."])
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    def seconds(n):
+        page = "<div>" * n + "</section>" * n + "<p a=" * n
+        start = time.perf_counter()
+        main_text.main_text(page)
+        return time.perf_counter() - start
+
+    seconds(2000)
+    assert min(seconds(40_000) for _ in range(3)) < 60 * min(seconds(4000) for _ in range(3))
