@@ -7,9 +7,10 @@ are cut out, and what is left is packed into training sequences.  Each stage is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marshlens.llm.decontamination import remove_passages
-from marshlens.llm.language_id import UNKNOWN, identify_language
+from marshlens.llm.language_id import identify_language
 from marshlens.llm.near_duplicates import group_near_duplicates
 from marshlens.llm.packing import pack_documents
 from marshlens.llm.storage import stored
@@ -28,16 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with text in one of the languages that the labelled documents hold."""
     found = identify_language(docs, docs)
-    return found.where((found["lang_pred"] != UNKNOWN) & (found["lang_score"] > 0)).select(*docs.columns)
+    return found.where(found["lang_known"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles, and all others.
 
-    Rows with the same id are one document: they stay or go together.
+    Rows with the same id are one document, of which one row stays; rows without an id stay.
     """
-    groups = group_near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(group_near_duplicates(docs, words=5, percent=80), "near-duplicate-groups").where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    once = docs.join(ids.where("not kept or copies > 1"), "doc_id", "left_anti")
+    repeated = docs.join(ids.where("kept and copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
