@@ -2,7 +2,8 @@
 
 A vector is represented by the order in which a fixed set of pivots is near to it.  Each pivot has an inverted file with
 its place in the order of every vector.  A query adds up, file by file, how far its own places are from those (the
-footrule distance); the vectors with the smallest sums are reranked by their exact inner product in double precision.
+footrule distance), which tells how alike their directions are.  The vectors that are best by that and their length are
+reranked by their exact inner product in double precision.
 
 Rows are dealt into blocks of bounded size, and each block of queries meets each block of vectors once, so no task or
 broadcast grows with the table.  Only the pivots, a fixed number of sampled vectors, are sent to every task.
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 PIVOTS = 128
 BLOCK = 1 << 14
 QUERY_BLOCK = 1 << 12
-FEWEST = 2_000
+#: Vectors of a block that are reranked at least.
+FEWEST = 100
 
 
 def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -32,11 +34,24 @@ def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(places.T)
 
 
+def cosine_by_distance(vectors: np.ndarray, queries: np.ndarray, files: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
+    """The line that best gives the cosine of two vectors from their footrule distance, over some pairs of a block."""
+    some, asked = slice(None, None, -(-len(vectors) // 512)), slice(None, None, -(-len(queries) // 64))
+    cosines = vectors[some] @ queries[asked].T / np.outer(
+        np.linalg.norm(vectors[some], axis=1), np.linalg.norm(queries[asked], axis=1))
+    distances = np.abs(files[:, some, None].astype(np.int16) - wanted[:, None, asked]).sum(axis=0)
+    spread = distances - distances.mean()
+    slope = min((spread * cosines).sum() / max((spread ** 2).sum(), 1.0), -1e-9)
+    return float(cosines.mean() - slope * distances.mean()), float(slope)
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pivots: np.ndarray,
                  k: int, share: float) -> list[tuple[int, int, float]]:
     """(query id, id, score) of the k nearest per query among the `share` of the vectors that the index ranks first."""
     files, wanted = pivot_places(vectors, pivots), pivot_places(queries, pivots)
-    count = min(len(ids), max(FEWEST, int(share * len(ids))))
+    count = min(len(ids), max(FEWEST, 5 * k, int(share * len(ids))))
+    lengths = np.linalg.norm(vectors, axis=1)
+    level, slope = cosine_by_distance(vectors, queries, files, wanted)
     out = []
     for i, query in enumerate(queries):
         near = slice(None)
@@ -44,7 +59,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             distance = np.zeros(len(ids), dtype=np.int16)
             for file, place in zip(files, wanted[:, i]):
                 distance += np.abs(file - place)
-            near = np.argpartition(distance, count - 1)[:count]
+            # The inner product grows with a vector's length too; among equal lengths, the distance alone decides.
+            near = np.argpartition(-lengths * (level + slope * distance), count - 1)[:count]
         scores, found = vectors[near] @ query, ids[near]
         scores[found == query_ids[i]] = -np.inf
         if len(scores) > k:

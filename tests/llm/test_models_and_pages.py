@@ -66,14 +66,16 @@ def test_languages(spark):
     assert [r[0] for r in unknown] == ["und"]
 
 
-def test_index_recall():
+@pytest.mark.parametrize("spread", [0.0, 1.0])
+def test_index_recall(spread):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(9_000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= np.exp(spread * chance.normal(size=(9_000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
     ids, some = np.arange(9_000), slice(0, 9_000, 100)
-    found = vector_search.search_block(vectors[some], ids[some], vectors, ids, vectors[1:129], 20, 0.3)
+    pivots = vectors[1:129] / np.linalg.norm(vectors[1:129], axis=1, keepdims=True)
+    found = vector_search.search_block(vectors[some], ids[some], vectors, ids, pivots, 20, 0.3)
     scores = vectors[some] @ vectors.T
-    scores[np.arange(90), ids[some]] = -9
+    scores[np.arange(90), ids[some]] = -np.inf
     best = {(q, v) for q, row in zip(ids[some], scores) for v in np.argsort(-row)[:20]}
     assert len(best & {(q, v) for q, v, _ in found}) >= 0.9 * len(best)
 
