@@ -38,10 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with the same id are one document, of which one row stays; rows without an id stay.
     """
     groups = stored(group_near_duplicates(docs, words=5, percent=80), "near-duplicate-groups").where("doc_id is not null")
-    ids = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
-    once = docs.join(ids.where("not kept or copies > 1"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where("kept and copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(*docs.columns).union(repeated.select(*docs.columns))
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-documents")
+    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return left
+    first = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(first.select(*docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
