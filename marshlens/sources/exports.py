@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,21 @@ HYDRO_COLUMNS = {
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
+#: A carriage return that is no part of a line end.
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+
+
+def csv_fields(content: str) -> Iterator[list[str]]:
+    """The fields of each record.  Records end in LF or CRLF; an unclosed quote makes the rest of the text one field."""
+    csv.field_size_limit(1 << 31)
+    if not _LONE_RETURN.search(content):
+        yield from csv.reader(io.StringIO(content, newline=""))
+        return
+    stand_in = next(chr(k) for k in range(0xE000, 0xF900) if chr(k) not in content)  # the reader would end a record there
+    for fields in csv.reader(io.StringIO(_LONE_RETURN.sub(stand_in, content), newline="")):
+        yield [field.replace(stand_in, "\r") for field in fields]
+
+
 def csv_records(files: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Every data record of `files` (export_id, content) as text columns, with the number of fields it lacks or exceeds."""
     names = list(columns.values())
@@ -33,7 +49,7 @@ def csv_records(files: DataFrame, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             rows = []
             for export_id, content in zip(batch.column("export_id").to_pylist(), batch.column("content").to_pylist()):
-                records = (r for r in csv.reader(io.StringIO(content or "", newline="")) if len(r) > 1 or "".join(r).strip())
+                records = (r for r in csv_fields(content or "") if len(r) > 1 or "".join(r).strip())
                 header = [h.strip().lower() for h in next(records, [])]
                 at = [header.index(h) if h in header else None for h in columns]
                 for r in records:

@@ -223,6 +223,12 @@ def test_hydrology_exports(spark):
         "another number of fields than the header", "no station", "no year", "no year"]
 
 
+def test_unclosed_quotes_and_lone_returns_in_exports(spark):
+    text = "Year,STATION_ID,note\r\n2019,A,x\ry\n2020,B,\"" + "z" * 200_000 + "\n2021,C,never closed"
+    rows = typed_hydrology(spark.createDataFrame([(1, text)], "export_id long, content string")).collect()
+    assert [(r.station_id, r.year, r.reason) for r in rows] == [("A", 2019, None), ("B", 2020, None)]
+
+
 def test_fallback_scores_cover_every_station_with_spectra(spark, root):
     found = models.fallback_scores(spark, root).toPandas()
     stations = imagery.station_month_spectra(spark, root).select("station_id").distinct().count()
