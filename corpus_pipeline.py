@@ -40,7 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = stored(group_near_duplicates(docs, words=5, percent=80), "near-duplicate-groups").where("doc_id is not null")
     repeated = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
     repeated = stored(repeated, "repeated-documents")
-    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Stored, so that Spark knows how few they are and needn't shuffle the texts to leave them out.
+    copies = stored(groups.where("not kept").select("doc_id").distinct(), "dropped-documents")
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return left
     first = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
