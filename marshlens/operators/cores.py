@@ -133,3 +133,20 @@ def carbon_label_sets(core: DataFrame, radio: DataFrame, changes: DataFrame, sta
         "organic_matter", "carbon_density",
     )
     return merged.select(*LABEL_COLUMNS).unionByName(extra, allowMissingColumns=True).select(*LABEL_COLUMNS)
+
+
+def site_validation(sites: DataFrame, predicted: DataFrame, max_km: float = 50.0) -> DataFrame:
+    """Measured carbon of sites beside the prediction at the nearest station, at most ``max_km`` away.
+
+    sites: site, observed, lat, lon.  predicted: station_id, lat, lon, carbon_predicted, carbon_lower, carbon_upper.
+    Repeated sites all stay, so the search runs once per position.
+    """
+    found = nearest(
+        sites.select("lat", "lon").filter("lat is not null and lon is not null").distinct(), predicted, ["lat", "lon"],
+        ("lat", "lon"), ("lat", "lon"), payload=["station_id", "carbon_predicted", "carbon_lower", "carbon_upper"],
+        order=["station_id"], metric="haversine_km", max_dist=max_km, dist_col="dist_km")
+    observed = F.col("observed")
+    return sites.join(found, ["lat", "lon"], "left").select(
+        "site", "observed", "station_id", "dist_km", "carbon_predicted", "carbon_lower", "carbon_upper",
+        (F.col("carbon_predicted") - observed).alias("error"),
+        observed.between(F.col("carbon_lower"), F.col("carbon_upper")).alias("covered"))

@@ -279,6 +279,8 @@ def class_weights(labelled: DataFrame, label: str = "loss_severity") -> DataFram
 
 # --------------------------------------------------------------------------- hydrology
 
+MM_PER_FOOT = 304.8
+
 HYDRO_MEANS = {
     "salinity_annual_mean": "avg_salinity_ppt",
     "flood_depth_annual_mean": "avg_water_elev_to_marsh_ft",
@@ -287,6 +289,13 @@ HYDRO_MEANS = {
 }
 
 
+def complete_hydrology(hydro: DataFrame, min_complete: float = 50.0) -> DataFrame:
+    """Rows of hydrologic sensors whose salinity or water level is complete enough, or that don't state either."""
+    sal_c, lvl_c = nan_to_null(F.col("pct_salinity_complete")), nan_to_null(F.col("pct_water_level_complete"))
+    keep = (sal_c >= min_complete) | (lvl_c >= min_complete) | (sal_c.isNull() & lvl_c.isNull())
+    return hydro.filter((sensor_type(F.col("station_id")) == "H") & F.coalesce(keep, F.lit(False)))
+
+
 def hydro_rows(
     hydro: DataFrame, min_complete: float = 50.0, max_amplitude_ft: float = 10.0, datum: bool = False
 ) -> DataFrame:
@@ -295,10 +304,8 @@ def hydro_rows(
     With ``datum``, rows also carry ``old_geoid`` (level tied to GEOID99) and
     ``water_level_navd88_ft`` (the NAVD88 level; tables without it use the depth over the marsh).
     """
-    sal_c, lvl_c = nan_to_null(F.col("pct_salinity_complete")), nan_to_null(F.col("pct_water_level_complete"))
-    keep = (sal_c >= min_complete) | (lvl_c >= min_complete) | (sal_c.isNull() & lvl_c.isNull())
     amp = F.abs(nan_to_null(F.col("max_water_elev_datum_ft")) - nan_to_null(F.col("min_water_elev_datum_ft")))
-    return hydro.filter((sensor_type(F.col("station_id")) == "H") & F.coalesce(keep, F.lit(False))).select(
+    return complete_hydrology(hydro, min_complete).select(
         hydro_station(F.col("station_id")).alias("station_id"),
         F.col("year"),
         nan_to_null(F.col("avg_salinity_ppt")).alias("avg_salinity_ppt"),
@@ -338,6 +345,33 @@ def hydro_station_summary(station_year: DataFrame) -> DataFrame:
     )
 
 
+def elevation_balance(hydro: DataFrame, accretion: DataFrame) -> DataFrame:
+    """Per station, how fast its marsh builds up against how fast its water rises, in mm per year.
+
+    The rise is the least-squares slope of the yearly mean levels on the current datum.  ``old_datum_years`` counts the
+    years with a level that was once surveyed on the superseded GEOID99 model.
+    """
+    level = nan_to_null(F.col("mean_water_elev_navd88_ft"))
+    yearly = complete_hydrology(hydro).filter(level.isNotNull()).groupBy(
+        station_key(F.col("station_id")).alias("station_id"), "year").agg(
+        F.avg(level).alias("level"), F.max(F.coalesce(F.upper("geoid").contains("GEOID99"), F.lit(False))).alias("old"))
+    rise = F.when(F.count("*") > 1, F.regr_slope("level", "year") * MM_PER_FOOT)
+    stations = yearly.groupBy("station_id").agg(
+        F.count("*").alias("n_years"), F.count_if("old").alias("old_datum_years"), rise.alias("water_rise_mm_yr"))
+    return stations.join(accretion.select("station_id", "accretion_median"), "station_id", "left").withColumn(
+        "balance_mm_yr", F.col("accretion_median") - F.col("water_rise_mm_yr"))
+
+
+def with_new_records(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Stored hydrology rows and those loaded ones that equal none of them in all columns of ``loaded``, nulls being equal.
+
+    ``is_new`` marks the added rows, each of which is added once.  Stored rows all stay, repeated ones too.
+    """
+    known = stored.select(F.trim("station_id").alias("station_id"), *[c for c in loaded.columns if c != "station_id"])
+    new = loaded.select(*known.columns).subtract(known)
+    return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+
 def flooded_summary(hydro: DataFrame) -> DataFrame:
     """Median over years of the yearly mean percent of time flooded, from valid records."""
     flooded, complete = nan_to_null(F.col("pct_time_flooded")), nan_to_null(F.col("pct_water_level_complete"))

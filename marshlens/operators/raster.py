@@ -40,6 +40,31 @@ def raster_to_pixels(strips: DataFrame, bands: list[str] = GRID_BANDS) -> DataFr
     return flat.filter(any_valid).select("row", "col", lat.alias("lat"), lon.alias("lon"), *present)
 
 
+def wetland_conversion(mosaics: DataFrame) -> DataFrame:
+    """Cells that were land (NDWI at most 0) in some year and have been open water whenever seen since.
+
+    A strip's few years meet in one row and are read in order, so cells are only unpacked once they have converted.
+    """
+    years = mosaics.groupBy("row", "col0").agg(F.array_sort(F.collect_list(F.struct("mosaic_year", "ndwi"))).alias("years"))
+    state = "struct<last_land_year: int, conversion_year: int, water_years: bigint>"
+
+    def next_state(cell: Column, ndwi: Column, year: Column) -> Column:
+        seen, land = valid_value(ndwi), cell["last_land_year"]
+        none = F.lit(None).cast("int")
+        as_land = F.struct(year.alias("last_land_year"), none.alias("conversion_year"), F.lit(0).cast("long").alias("water_years"))
+        as_water = F.struct(land.alias("last_land_year"), F.coalesce(cell["conversion_year"], year).alias("conversion_year"),
+                            (F.coalesce(cell["water_years"], F.lit(0)) + 1).cast("long").alias("water_years"))
+        return F.when(seen <= 0, as_land).when((seen > 0) & land.isNotNull(), as_water).otherwise(cell)
+
+    history = F.aggregate("years", F.array().cast(f"array<{state}>"), lambda cells, y: F.zip_with(
+        cells, F.coalesce(y["ndwi"], F.array().cast("array<float>")),
+        lambda cell, ndwi: next_state(cell, ndwi, y["mosaic_year"].cast("int"))))
+    cells = years.select("row", "col0", F.posexplode(history).alias("i", "cell")).filter(F.col("cell.water_years") > 0)
+    lat, lon = pred_cell_center(F.col("row"), F.col("col"))
+    return cells.select(F.col("row").cast("long"), (F.col("col0") + F.col("i")).cast("long").alias("col"), "cell").select(
+        "row", "col", lat.alias("lat"), lon.alias("lon"), "cell.*")
+
+
 def carbon_map_clip(strips: DataFrame, box: dict, x0: float = 200_000.0, y0: float = 860_000.0,
                     size: float = 100.0) -> DataFrame:
     """Cells of an EPSG:5070 strip map with a value above zero and a centre inside a lon/lat box, edges included.

@@ -126,3 +126,25 @@ def hydro_export_load(spark: SparkSession, root: str, out: str | None = None) ->
     good = rows.filter(F.col("reason").isNull()).drop("reason")
     write_table(good, f"{path}/hydrology")
     return spark.read.schema(good.schema).parquet(f"{path}/hydrology")
+
+
+def elevation_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose water rises faster than their marsh builds up have a balance below zero."""
+    return g.elevation_balance(table(spark, root, "hydro_yearly"), accretion_summary(spark, root))
+
+
+def hydro_download_update(spark: SparkSession, root: str, records: str | None = None, out: str | None = None) -> DataFrame:
+    """Station-year hydrology after new downloads were added to the yearly records.
+
+    ``records`` is the folder of records to extend, such as ``<out>/records`` of the last update; by default the table
+    hydro_yearly.  The extended records are written to ``<out>/records``, unusable ones to ``<out>/loaded/quarantine``.
+    An update with files that were added before adds nothing.
+    """
+    path = out or output_dir(spark, "hydro_download_update")
+    loaded = hydro_export_load(spark, root, f"{path}/loaded").drop("export_id")
+    stored = spark.read.parquet(records).drop("is_new") if records else table(spark, root, "hydro_yearly")
+    extended = g.with_new_records(stored, loaded)
+    extended.write.parquet(f"{path}/records")
+    extended = spark.read.schema(extended.schema).parquet(f"{path}/records")
+    added = g.hydro_rows(extended.filter("is_new")).groupBy("station_id", "year").agg(F.count("*").alias("new_records"))
+    return g.hydro_station_year(extended).join(added, ["station_id", "year"], "left").na.fill(0, ["new_records"])

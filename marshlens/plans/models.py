@@ -20,6 +20,7 @@ from marshlens.functions.classify import HABITAT_GROUPS, PIXEL_BANDS, lookup
 from marshlens.models import gp, loss_tree, metrics
 from marshlens.models.validation_runs import validation_runs
 from marshlens.operators import fusion, ground, profile
+from marshlens.operators.cores import site_validation
 from marshlens.operators.fusion import complete_cases, latest_record
 from marshlens.plans import cores, ground as pg, imagery, storms
 from marshlens.operators import imagery as im
@@ -466,13 +467,17 @@ def _carbon_flagged(cells: DataFrame, models: dict) -> DataFrame:
     return gp.high_uncertainty(scored, "habitat", "carbon_uncertainty")
 
 
-def _grid_cells(spark: SparkSession, root: str) -> DataFrame:
-    return _cells(spark, root).select(
+def _with_habitat(cells: DataFrame) -> DataFrame:
+    return cells.select(
         "row", "col", "lat", "lon", "marsh_type", lookup(HABITAT_GROUPS, F.col("marsh_type")).alias("habitat"),
         *PIXEL_FEATURES,
     )
 
 
+def _grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    return _with_habitat(_cells(spark, root))
+
+
 def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
     """Carbon and uncertainty of every grid cell from per-habitat GPs on the shared spectral features."""
     flagged = _carbon_flagged(_grid_cells(spark, root), _pixel_carbon_models(spark, root, min_stations))
@@ -480,9 +485,14 @@ def pixel_carbon(spark: SparkSession, root: str, min_stations: int = 5) -> DataF
 
 
 def scored_grid(spark: SparkSession, root: str, min_stations: int = 5) -> DataFrame:
-    """Every grid cell with loss risk and carbon, in one chain over the cells (no join of two grids)."""
+    """Every grid cell with loss risk and carbon."""
+    return score_cells(spark, root, _cells(spark, root), min_stations)
+
+
+def score_cells(spark: SparkSession, root: str, typed_cells: DataFrame, min_stations: int = 5) -> DataFrame:
+    """Cells with loss risk and carbon, in one chain over the cells (no join of two grids)."""
     tree = _pixel_loss_tree(spark, root)
-    cells = loss_tree.score(tree, _grid_cells(spark, root), PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
+    cells = loss_tree.score(tree, _with_habitat(typed_cells), PIXEL_FEATURES, bands=PIXEL_BANDS, keep_incomplete=True)
     cells = cells.select("row", "col", "lat", "lon", "marsh_type", "habitat", *PIXEL_FEATURES, "loss_probability",
                          "risk_level")
     flagged = _carbon_flagged(cells, _pixel_carbon_models(spark, root, min_stations))
@@ -629,3 +639,14 @@ def carbon_map_validation(spark: SparkSession, root: str, min_stations: int = 5)
     """Per marsh type, how the cells' predicted carbon compares with an independent soil-carbon map."""
     cells = _carbon_flagged(_grid_cells(spark, root), _pixel_carbon_models(spark, root, min_stations))
     return carbon_map_agreement(cells, table(spark, root, "carbon_raster"))
+
+
+def carbon_site_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How the carbon models do at the soil sites that were set aside: measured against predicted carbon close by."""
+    sites = cores.carbon_label_sets(spark, root).filter(F.col("label_set") == "validation").select(
+        F.col("station_id").alias("site"), F.coalesce("carbon_density", "carbon_stock").alias("observed"), "lat", "lon")
+    last = F.max_by(F.struct("carbon_predicted", "carbon_lower", "carbon_upper"), F.struct("year", "month"))
+    predicted = station_month_scores(spark, root).filter(F.col("carbon_predicted").isNotNull()).groupBy("station_id").agg(
+        last.alias("last")).select("station_id", "last.*")
+    located = pg.station_registry_clean(spark, root).select("station_id", "lat", "lon")
+    return site_validation(sites.filter(F.col("observed").isNotNull()), predicted.join(located, "station_id"))

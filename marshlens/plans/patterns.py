@@ -11,6 +11,8 @@ from marshlens.plans.ground import (
     station_registry_clean,
 )
 from marshlens.plans.imagery import station_month_spectra
+from marshlens.plans.storms import storm_footprint
+from marshlens.session import cut_lineage
 
 
 def station_year_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +52,16 @@ def loss_rules(spark: SparkSession, root: str) -> DataFrame:
     return pt.loss_rules(association_rules(spark, root))
 
 
+def storm_chronic_rules(spark: SparkSession, root: str) -> DataFrame:
+    """What goes with land loss in years when a storm hit the station, and in years without one, each against the other."""
+    hit = storm_footprint(spark, root).select("station_id", "year", F.lit("storm").alias("regime")).distinct()
+    baskets = cut_lineage(station_year_baskets(spark, root).join(hit, ["station_id", "year"], "left").select(
+        "items", F.coalesce("regime", F.lit("chronic")).alias("regime")))
+    storm, chronic = (baskets.filter(F.col("regime") == r).select("items") for r in ("storm", "chronic"))
+    return pt.regime_rules(storm, chronic).select(F.lit("storm").alias("regime"), "*").union(
+        pt.regime_rules(chronic, storm).select(F.lit("chronic").alias("regime"), "*"))
+
+
 def loss_precursors(spark: SparkSession, root: str) -> DataFrame:
     """Vegetation-decline and flooding-rise precursors among land-loss stations."""
     spectra = station_month_spectra(spark, root).select("station_id", "year", "month", "ndvi")

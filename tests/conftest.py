@@ -11,6 +11,7 @@ from marshlens.session import checkpoint_dir, get_session
 TABLES = [
     "station_registry", "veg_surveys", "accretion_plots", "soil_samples", "land_water", "hydro_yearly",
     "scene_pixels", "grid_strips", "landcover_points", "core_increments", "habitat_history", "storm_tracks", "landcover_surveys",
+    "coast_mosaics",
 ]
 
 

@@ -7,7 +7,8 @@ import pytest
 from marshlens.plans import oracle
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
-PLAN_MODULES = ["ground", "cores", "imagery", "raster", "spatial", "storms", "patterns", "reports", "models", "streams"]
+PLAN_MODULES = ["ground", "cores", "imagery", "raster", "spatial", "storms", "patterns", "reports", "models", "streams",
+                "coast"]
 
 
 def plan_function(name):
