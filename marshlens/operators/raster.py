@@ -112,22 +112,27 @@ def carbon_map_agreement(cells: DataFrame, strips: DataFrame, x0: float = 200_00
 
 
 def pixels_to_raster(cells: DataFrame, bands: list[str] = GRID_BANDS, width: int = STRIP_WIDTH) -> DataFrame:
-    """Cells back to strips of ``width`` floats per band; missing cells and values are -9999."""
+    """Cells, each at most once, back to strips of ``width`` floats per band; missing cells and values are -9999.
+
+    A strip's cells are sorted once, and the gaps between them filled up.
+    """
     present = [b for b in bands if b in cells.columns]
     col0 = (F.floor(F.col("col") / width) * width).cast("int")
-    by_strip = cells.groupBy(F.col("row").cast("int").alias("row"), col0.alias("col0")).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct((F.col("col") - col0).cast("int"), F.struct(*[F.col(b) for b in present])))
-        ).alias("m")
-    )
-    idx = F.sequence(F.lit(0), F.lit(width - 1))
+    cell = F.struct((F.col("col") - col0).cast("int").alias("at"), *[
+        F.coalesce(F.col(b), F.lit(NODATA)).cast("float").alias(b) for b in present])
+    strips = cells.groupBy(F.col("row").cast("int").alias("row"), col0.alias("col0")).agg(
+        F.array_sort(F.collect_list(cell)).alias("cells"))
+    ends = F.concat(F.array(F.lit(-1)), F.col("cells.at"))
+    gaps = F.zip_with(F.concat("cells.at", F.array(F.lit(width))), ends, lambda at, end: at - end - 1)
+    strips = strips.select("row", "col0", "cells", gaps.alias("gaps"))
 
     def band(b: str) -> Column:
-        return F.transform(
-            idx, lambda i: F.coalesce(F.try_element_at(F.col("m"), i)[b], F.lit(NODATA)).cast("float")
-        ).alias(b)
+        fill = F.lit(NODATA).cast("float")
+        filled = F.zip_with(F.col("gaps"), F.col(f"cells.{b}"), lambda gap, value: F.concat(
+            F.array_repeat(fill, gap), F.when(value.isNull(), F.array().cast("array<float>")).otherwise(F.array(value))))
+        return F.flatten(filled).alias(b)
 
-    return by_strip.select("row", "col0", *[band(b) for b in present])
+    return strips.select("row", "col0", *[band(b) for b in present])
 
 
 def raster_clip(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marshlens.functions.classify import HABITAT_GROUPS, PIXEL_BANDS, lookup
-from marshlens.models import gp, loss_tree, metrics
+from marshlens.models import gp, loss_tree, metrics, selection
 from marshlens.models.validation_runs import validation_runs
 from marshlens.operators import fusion, ground, profile
 from marshlens.operators.cores import site_validation
@@ -520,34 +520,11 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backward_elimination(spark: SparkSession, root: str, significance: float = 0.05) -> DataFrame:
-    """OLS on the carbon features, dropping the least significant until every p-value is at most ``significance``."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    rows = complete_cases(_carbon_rows(spark, root), CARBON_FEATURES_OTHER + [CARBON_TARGET]).persist()
-    feats = list(CARBON_FEATURES_OTHER)
-    schema = "feature string, coefficient double, std_error double, t_value double, p_value double, status string, step int"
-    if rows.count() <= len(feats) + 1:
-        # Too few complete stations for p-values of every feature.
-        return spark.createDataFrame([], schema)
-    dropped = []
-    while True:
-        data = VectorAssembler(inputCols=feats, outputCol="_x").transform(
-            rows.select(*[F.col(f).cast("double") for f in feats], F.col(CARBON_TARGET).cast("double"))
-        )
-        model = LinearRegression(featuresCol="_x", labelCol=CARBON_TARGET, solver="normal").fit(data)
-        summ = model.summary
-        pvals = list(summ.pValues)[: len(feats)]
-        worst = max(range(len(feats)), key=lambda i: pvals[i])
-        if pvals[worst] <= significance or len(feats) <= 1:
-            break
-        dropped.append((len(dropped) + 1, feats[worst], float(pvals[worst])))
-        feats.pop(worst)
-    errs, tvals = list(summ.coefficientStandardErrors), list(summ.tValues)
-    out = [(f, float(model.coefficients[i]), float(errs[i]), float(tvals[i]), float(pvals[i]), "kept", None)
-           for i, f in enumerate(feats)]
-    out += [(f, None, None, None, p, "dropped", step) for step, f, p in dropped]
-    return spark.createDataFrame(out, schema)
+    """Least squares on the carbon features, dropping the least significant until every p-value is at most ``significance``."""
+    rows = complete_cases(_carbon_rows(spark, root), CARBON_FEATURES_OTHER + [CARBON_TARGET])
+    return spark.createDataFrame(
+        selection.backward_elimination(rows, CARBON_FEATURES_OTHER, CARBON_TARGET, significance),
+        "feature string, coefficient double, std_error double, t_value double, p_value double, status string, step int")
 
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
