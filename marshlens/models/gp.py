@@ -103,6 +103,10 @@ def _inducing(rows: DataFrame, group: str, key: str, features: list[str], scaler
     return z
 
 
+#: Training rows that one partition sums up.
+ROWS_PER_MATRIX = 20_000
+
+
 def _stat_schema() -> T.StructType:
     return T.StructType([
         T.StructField("g", T.StringType()), T.StructField("li", T.IntegerType()),
@@ -140,7 +144,10 @@ def _statistics(rows: DataFrame, group: str, features: list[str], target: str, s
                 for (g, li), (a, b, yy, n) in acc.items()
             ])
 
-    parts = rows.select(F.col(group).alias("_g"), *features, target).mapInPandas(partial, _stat_schema())
+    # Each partition gives a matrix per group and length scale, so there are only as many as the rows are worth.
+    partitions = math.ceil(sum(s["n"] for s in scalers.values()) / ROWS_PER_MATRIX) or 1
+    parts = rows.select(F.col(group).alias("_g"), *features, target).repartition(partitions).mapInPandas(
+        partial, _stat_schema())
     # Element-wise sums of the partial statistics, spread over reducers by position: A (m * m entries), then b (m),
     # then y'y and n, so the Python pass runs once and one aggregate collects everything.
     entries = F.concat("a", "b", F.array(F.col("yy"), F.col("n").cast("double")))
