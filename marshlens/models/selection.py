@@ -38,7 +38,7 @@ def two_sided_p(t: float, dof: int) -> float:
         inside = 2 / math.pi * (angle + math.sin(angle) * math.cos(angle) * terms)
     else:
         inside = math.sin(angle) * terms
-    return min(1.0, max(0.0, 1.0 - inside))
+    return float(min(1.0, max(0.0, 1.0 - inside)))
 
 
 def redundant(cov: np.ndarray) -> list[int]:

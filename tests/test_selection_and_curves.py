@@ -21,6 +21,7 @@ def samples(spark):
 
 def test_selection_equals_least_squares(samples):
     found = {r[0]: r[1:] for r in selection.backward_elimination(samples, ["a", "b", "noise", "mixed", "flat"], "y")}
+    assert all(type(x) in (float, int, str, type(None)) for r in found.values() for x in r)  # Spark takes no numpy numbers
     assert found["mixed"] == (None, None, None, None, "dropped", 1) and found["flat"] == (None, None, None, None, "dropped", 2)
     kept = [name for name, r in found.items() if r[4] == "kept"]
     assert {"a", "b"} <= set(kept) and all(found[name][3] <= 0.05 for name in kept)
