@@ -9,7 +9,6 @@ stations beyond.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +22,9 @@ SCORES = "habitat string, run int, n_stations long, n_folds int, r2 double, rmse
 FIRST_START = np.log([1.0, 1.0, 0.1])
 RANGE = np.log([[0.1, 0.01, 1e-4], [10.0, 10.0, 1.0]])
 MOST_INDUCING = 512
+#: Stations that are projected at a time, and length scales whose matrices a search keeps at hand.
+BLOCK = 4096
+MOST_KEPT = 8
 
 
 class Evidence:
@@ -30,16 +32,27 @@ class Evidence:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, z: np.ndarray):
         self.x, self.y, self.z = x, y, z
-        self.at = lru_cache(maxsize=64)(self._at)
+        self.kept: dict[float, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
     def projected(self, length: float, x: np.ndarray) -> np.ndarray:
         lower = np.linalg.cholesky(rbf(self.z, self.z, length) + JITTER * np.eye(len(self.z)))
         return np.linalg.solve(lower, rbf(self.z, x, length))
 
+    def at(self, log_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Eigenvalues, eigenvectors and weights at a length scale; the latest ones are kept, as neighbours share them."""
+        found = self.kept.pop(log_length, None) or self._at(log_length)
+        if len(self.kept) >= MOST_KEPT:
+            del self.kept[next(iter(self.kept))]
+        self.kept[log_length] = found
+        return found
+
     def _at(self, log_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        phi = self.projected(math.exp(log_length), self.x)
-        values, vectors = np.linalg.eigh(phi @ phi.T)
-        return np.maximum(values, 0.0), vectors, vectors.T @ (phi @ self.y)
+        products, moments = 0.0, 0.0
+        for first in range(0, len(self.x), BLOCK):
+            phi = self.projected(math.exp(log_length), self.x[first:first + BLOCK])
+            products, moments = products + phi @ phi.T, moments + phi @ self.y[first:first + BLOCK]
+        values, vectors = np.linalg.eigh(products)
+        return np.maximum(values, 0.0), vectors, vectors.T @ moments
 
     def bound(self, log_length: float, log_scale: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
         """One value for each pair of signal and noise; with the eigenvalues at hand, each costs next to nothing."""
@@ -53,7 +66,9 @@ class Evidence:
     def predict(self, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
         values, vectors, weights = self.at(float(parameters[0]))
         c, v = math.exp(parameters[1]), math.exp(parameters[2]) + JITTER
-        return c * self.projected(math.exp(parameters[0]), x).T @ (vectors @ (weights / (c * values + v)))
+        weighted = vectors @ (weights / (c * values + v))
+        return np.concatenate([c * self.projected(math.exp(parameters[0]), x[first:first + BLOCK]).T @ weighted
+                               for first in range(0, len(x), BLOCK)])
 
 
 def climb(evidence: Evidence, start: np.ndarray, least_step: float = 0.02) -> tuple[float, np.ndarray]:

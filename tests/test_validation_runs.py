@@ -1,11 +1,13 @@
 """Repeated validation runs; the stations are made up for the tests."""
 
 import itertools
+import weakref
 
 import numpy as np
 import pytest
 
 from marshlens.models import gp
+from marshlens.models import validation_runs as validation
 from marshlens.models.validation_runs import Evidence, climb, fold_scores, validation_runs
 
 
@@ -39,6 +41,31 @@ def test_predictions_equal_those_of_the_dense_formula():
     assert np.allclose(evidence.predict(np.log([1.1, 1.3, 0.05]), x[45:]), dense, atol=1e-3)
 
 
+def test_stations_are_projected_in_blocks(monkeypatch):
+    x, y = made_up(60)
+    whole = Evidence(x[:45], y[:45], x[:20])
+    monkeypatch.setattr(validation, "BLOCK", 7)
+    blocks, widths = Evidence(x[:45], y[:45], x[:20]), []
+    project = Evidence.projected
+    monkeypatch.setattr(Evidence, "projected", lambda self, length, x: widths.append(len(x)) or project(self, length, x))
+    at = np.log([1.1, 1.3, 0.05])
+    assert blocks.bound(at[0], at[1:2], at[2:])[0] == pytest.approx(whole.bound(at[0], at[1:2], at[2:])[0])
+    found = blocks.predict(at, x[45:])
+    assert max(widths) == 7 and sum(widths) == 45 + 15 + 45
+    monkeypatch.setattr(validation, "BLOCK", 4096)
+    assert np.allclose(found, whole.predict(at, x[45:]))
+
+
+def test_a_search_keeps_few_matrices_and_leaves_none():
+    x, y = made_up(40)
+    evidence = Evidence(x, y, x)
+    climb(evidence, np.log([1.0, 1.0, 0.1]))
+    assert len(evidence.kept) <= validation.MOST_KEPT
+    gone = weakref.ref(evidence)
+    del evidence
+    assert gone() is None
+
+
 def test_folds_that_leave_too_few_stations_are_not_tested():
     x, y = made_up(9)
     fold = np.array([0] * 5 + [1] * 3 + [2])
