@@ -7,10 +7,10 @@ each row maps to phi(x) = L^-1 k(Z, x).  Executors sum
 
     A = sum phi phi',   b = sum phi y,   y'y,   n
 
-per habitat (``mapInPandas`` partial sums, then a grouped Spark sum), so the
-driver only ever sees m x m matrices.  Hyperparameters maximise the
-variational lower bound over a grid; c and the noise reuse the statistics of
-each length scale.  When Z holds every training row this is the exact GP.
+per habitat (``mapInPandas`` partial sums, added up per habitat and length
+scale).  Hyperparameters maximise the variational lower bound over a grid; c
+and the noise reuse the statistics of each length scale.  Executors search the
+grid, so the driver only sees one m x m matrix per habitat.  When Z holds every training row this is the exact GP.
 
 Scoring is ``mapInPandas`` with the parameters broadcast: mean phi' B^-1 b and
 variance c + noise - phi'phi + v phi' B^-1 phi, with B = A + v I.
@@ -21,10 +21,11 @@ from __future__ import annotations
 import itertools
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,21 +104,19 @@ def _inducing(rows: DataFrame, group: str, key: str, features: list[str], scaler
     return z
 
 
-#: Training rows that one partition sums up.
+#: Training rows that one partition sums up, and the most partitions, whose matrices one task adds up.
 ROWS_PER_MATRIX = 20_000
+MOST_MATRICES = 64
+SUMS = "g string, li int, a array<double>, b array<double>, yy double, n long"
+SEARCHED = "g string, li int, bound double, scale double, noise double, a array<double>, b array<double>, n long"
 
 
-def _stat_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("g", T.StringType()), T.StructField("li", T.IntegerType()),
-        T.StructField("a", T.ArrayType(T.DoubleType())), T.StructField("b", T.ArrayType(T.DoubleType())),
-        T.StructField("yy", T.DoubleType()), T.StructField("n", T.LongType()),
-    ])
+def _best_statistics(rows: DataFrame, group: str, features: list[str], target: str, scalers: dict, z: dict,
+                     lengths: list[float], fixed: dict) -> list[Row]:
+    """Per group: the length scale, signal and noise of the highest bound, with A, b and n at that length scale.
 
-
-def _statistics(rows: DataFrame, group: str, features: list[str], target: str, scalers: dict,
-                z: dict, lengths: list[float]) -> dict:
-    """Per (group, length scale): A, b, y'y and n summed over all partitions."""
+    Each group and length scale is summed and searched in a task of its own, and only the best ones reach the driver.
+    """
     spark = rows.sparkSession
     chol_inv = {}
     for g, zg in z.items():
@@ -138,29 +137,29 @@ def _statistics(rows: DataFrame, group: str, features: list[str], target: str, s
                     phi = p["ci"][(g, li)] @ rbf(p["z"][g], x, l)
                     a, b, yy, n = acc.get((g, li), (0.0, 0.0, 0.0, 0))
                     acc[(g, li)] = (a + phi @ phi.T, b + phi @ y, yy + float(y @ y), n + len(y))
-        if acc:
-            yield pd.DataFrame([
-                {"g": g, "li": li, "a": np.asarray(a).ravel().tolist(), "b": np.asarray(b).ravel().tolist(), "yy": yy, "n": n}
-                for (g, li), (a, b, yy, n) in acc.items()
-            ])
+        for (g, li), (a, b, yy, n) in acc.items():
+            yield pd.DataFrame({"g": [g], "li": [li], "a": [a.ravel()], "b": [b], "yy": [yy], "n": [n]})
+
+    def search(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        g, li = key
+        b = reduce(np.add, parts["b"])
+        A = reduce(np.add, parts["a"]).reshape(len(b), len(b))
+        yy, n = float(parts["yy"].sum()), int(parts["n"].sum())
+        pairs = itertools.product(SCALE_GRID, NOISE_GRID)
+        if g in fixed:
+            pairs = [fixed[g][1:]] if fixed[g][0] == lengths[li] else []
+        found = [(_bound(A, b, yy, n, c, noise), c, noise) for c, noise in pairs]
+        best = [max(found, key=lambda f: f[0])] if found else []
+        return pd.DataFrame([(g, li, *f, A.ravel(), b, n) for f in best],
+                            columns=["g", "li", "bound", "scale", "noise", "a", "b", "n"])
 
     # Each partition gives a matrix per group and length scale, so there are only as many as the rows are worth.
-    partitions = math.ceil(sum(s["n"] for s in scalers.values()) / ROWS_PER_MATRIX) or 1
-    parts = rows.select(F.col(group).alias("_g"), *features, target).repartition(partitions).mapInPandas(
-        partial, _stat_schema())
-    # Element-wise sums of the partial statistics, spread over reducers by position: A (m * m entries), then b (m),
-    # then y'y and n, so the Python pass runs once and one aggregate collects everything.
-    entries = F.concat("a", "b", F.array(F.col("yy"), F.col("n").cast("double")))
-    flat = parts.select("g", "li", F.posexplode(entries).alias("pos", "v")).groupBy("g", "li", "pos").agg(
-        F.sum("v").alias("v")
-    )
-    # One array per group and length scale reaches the driver, of m * m + m + 2 numbers.
-    sums = flat.groupBy("g", "li").agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("sums")).select(
-        "g", "li", F.col("sums.v").alias("sums"))
-    out = {}
-    for r in sums.collect():
-        mz, v = len(z[r["g"]]), np.array(r["sums"])
-        out[(r["g"], r["li"])] = {"A": v[:mz * mz].reshape(mz, mz), "b": v[mz * mz:-2], "yy": v[-2], "n": int(round(v[-1]))}
+    partitions = min(math.ceil(sum(s["n"] for s in scalers.values()) / ROWS_PER_MATRIX) or 1, MOST_MATRICES)
+    parts = rows.select(F.col(group).alias("_g"), *features, target).repartition(partitions).mapInPandas(partial, SUMS)
+    # Searches take longer than sums, so each gets a task even if one partition held all rows.
+    searched = parts.repartition(len(chol_inv) or 1, "g", "li").groupBy("g", "li").applyInPandas(search, SEARCHED)
+    best = searched.groupBy("g").agg(F.max_by(F.struct(*searched.columns), F.struct("bound", -F.col("li"))).alias("r"))
+    out = best.select("r.*").collect()
     params.unpersist()
     return out
 
@@ -192,37 +191,23 @@ def fit(rows: DataFrame, features: list[str], target: str, group: str = "habitat
     if not scalers:
         return {}
     z = _inducing(rows, group, key, features, scalers, inducing)
-    stats = _statistics(rows, group, features, target, scalers, z, lengths)
+    best = {r["g"]: r for r in _best_statistics(rows, group, features, target, scalers, z, lengths, fixed or {})}
     models = {}
     for g in scalers:
-        if g not in z:
-            continue
-        best = None
-        for li, l in enumerate(lengths):
-            st = stats.get((g, li))
-            if st is None:
-                continue
-            grid = [(fixed[g][1], fixed[g][2])] if fixed and g in fixed and fixed[g][0] == l else (
-                [] if fixed and g in fixed else list(itertools.product(SCALE_GRID, NOISE_GRID))
-            )
-            for c, noise in grid:
-                f = _bound(st["A"], st["b"], st["yy"], st["n"], c, noise)
-                if best is None or f > best[0]:
-                    best = (f, li, l, c, noise)
-        if best is None:
+        if g not in best:
             continue
-        f, li, l, c, noise = best
-        st = stats[(g, li)]
-        zg = z[g]
+        r, zg = best[g], z[g]
+        l, c, noise = lengths[r["li"]], r["scale"], r["noise"]
+        A, b = np.array(r["a"]).reshape(len(zg), len(zg)), np.array(r["b"])
         l_inv = np.linalg.inv(np.linalg.cholesky(rbf(zg, zg, l) + JITTER * np.eye(len(zg))))
         v = noise + JITTER
-        B = c * st["A"] + v * np.eye(len(zg))
+        B = c * A + v * np.eye(len(zg))
         b_inv = np.linalg.inv(B)
         s = scalers[g]
         models[g] = GPModel(
             group=g, features=features, x_mean=s["x_mean"], x_sd=s["x_sd"], y_mean=s["y_mean"], y_sd=s["y_sd"],
-            z=zg, length=l, scale=c, noise=noise, l_inv=l_inv, alpha=b_inv @ (math.sqrt(c) * st["b"]), b_inv=b_inv,
-            n_train=int(st["n"]), bound=float(f),
+            z=zg, length=l, scale=c, noise=noise, l_inv=l_inv, alpha=b_inv @ (math.sqrt(c) * b), b_inv=b_inv,
+            n_train=r["n"], bound=r["bound"],
         )
     return models
 

@@ -106,6 +106,24 @@ def test_gp_matches_dense_solution(spark):
     assert np.allclose(got_sd, np.sqrt(var) * y.std(), atol=1e-4)
 
 
+def test_gp_search_returns_one_matrix_per_group(spark):
+    x = np.random.default_rng(2).normal(size=(30, 1))
+    df = spark.createDataFrame([("g" if i % 2 else "h", float(v), float(v * v)) for i, (v,) in enumerate(x)],
+                               "habitat string, f double, y double")
+    scalers = {g: {"n": 15, "x_mean": np.zeros(1), "x_sd": np.ones(1), "y_mean": 0.0, "y_sd": 1.0} for g in "gh"}
+    z = {"g": x[1::2], "h": x[::2]}
+    rows = gp._best_statistics(df, "habitat", ["f"], "y", scalers, z, gp.LENGTH_GRID, {})
+    assert sorted((r["g"], len(r["a"]), len(r["b"]), r["n"]) for r in rows) == [("g", 225, 15, 15), ("h", 225, 15, 15)]
+    for r in rows:
+        inducing = z[r["g"]]
+        bounds = []
+        for length in gp.LENGTH_GRID:
+            root = np.linalg.cholesky(gp.rbf(inducing, inducing, length) + gp.JITTER * np.eye(15))
+            phi, y = np.linalg.solve(root, gp.rbf(inducing, inducing, length)), inducing[:, 0] ** 2
+            bounds += [gp._bound(phi @ phi.T, phi @ y, y @ y, 15, c, v) for c in gp.SCALE_GRID for v in gp.NOISE_GRID]
+        assert r["bound"] == pytest.approx(max(bounds), rel=1e-3)
+
+
 def test_shapley_values_sum_to_prediction_minus_background(spark):
     rnd = np.random.default_rng(1)
     x = rnd.normal(size=(40, 3))
