@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marshlens.functions.spectral import BANDS, INDICES
 from marshlens.functions.timeparts import utc_month, utc_year
-from marshlens.operators.imagery import clear_scene_rows, in_years, monthly_composite
+from marshlens.operators.imagery import clear_scene_rows, in_years, pixel_month_medians
 from marshlens.streaming.jobs import SCENE_SCHEMA
 from marshlens.streaming.keyed import add_versions, read_current, read_if_there
 
@@ -29,6 +29,16 @@ def _any_of(months: list[tuple[int, int]]) -> Column:
     return reduce(lambda a, b: a | b, ((F.col("year") == y) & (F.col("month") == m) for y, m in months), F.lit(False))
 
 
+def touched_composites(held: DataFrame, batch_id: int) -> DataFrame:
+    """Composites of the pixels and months of which a batch brought rows, from all their stored rows.
+
+    Stored rows are clear and distinct, so they are shuffled once, by pixel and month, for both the join and the medians.
+    """
+    if not held.filter(F.col("batch") < batch_id).isEmpty():
+        held = held.join(held.filter(F.col("batch") == batch_id).select(*KEYS), KEYS, "left_semi")
+    return pixel_month_medians(held).select(*COMPOSITES.names)
+
+
 def stream_composites(spark: SparkSession, source: str, base: str, max_files_per_trigger: int | None = None,
                       first_year: int = 2017, last_year: int = 2024) -> None:
     """Bring the composites under ``base`` up to date with the scene files that have arrived in ``source``."""
@@ -42,16 +52,15 @@ def stream_composites(spark: SparkSession, source: str, base: str, max_files_per
             {"year": utc_year(F.col("sensed_at")), "month": utc_month(F.col("sensed_at"))}).persist()
         months = [(r["year"], r["month"]) for r in clear.select("year", "month").distinct().collect()]
         held = read_if_there(spark, f"{base}/rows", STORED).filter((F.col("batch") < batch_id) & _any_of(months))
-        new = clear.join(held, [clear[c].eqNullSafe(held[c]) for c in columns], "left_anti")
+        # Both sides of the join are shuffled, so a first delivery goes without.
+        new = clear if held.isEmpty() else clear.join(held, [clear[c].eqNullSafe(held[c]) for c in columns], "left_anti")
         # A small delivery gives one file a month, and a large one up to sixteen.
         new = new.repartition("year", "month", F.col("row") % 16)
         new.write.mode("overwrite").partitionBy("year", "month").parquet(f"{base}/rows/batch={batch_id}")
         clear.unpersist()
 
         held = read_if_there(spark, f"{base}/rows", STORED).filter((F.col("batch") <= batch_id) & _any_of(months))
-        touched = held.filter(F.col("batch") == batch_id).select(*KEYS).distinct()
-        rows = held.join(touched, KEYS, "left_semi").select(*columns)
-        add_versions(monthly_composite(rows, first_year, last_year).select(*COMPOSITES.names), f"{base}/composites", batch_id, KEYS)
+        add_versions(touched_composites(held, batch_id), f"{base}/composites", batch_id, KEYS)
 
     reader.parquet(source).writeStream.foreachBatch(compose).option("checkpointLocation", f"{base}/checkpoint").trigger(
         availableNow=True).start().awaitTermination()

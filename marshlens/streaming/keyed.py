@@ -46,9 +46,12 @@ def read_versions(spark: SparkSession, table: str, schema: T.StructType) -> Data
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str], newest: Column | None = None) -> DataFrame:
     """One row per key: that with the largest ``newest``, by default the one written last."""
+    versions = read_versions(spark, table, schema)
+    if len(versions.select("batch").distinct().take(2)) < 2:  # a batch holds each key at most once
+        return versions.select(*schema.names)
     order = F.col("batch") if newest is None else F.struct(newest, F.col("batch"))
     row = F.max_by(F.struct(*schema.names), order).alias("row")
-    return read_versions(spark, table, schema).groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(row).select("row.*")
+    return versions.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(row).select("row.*")
 
 
 def add_versions(rows: DataFrame, table: str, batch_id: int, keys: list[str], newest: Column | None = None,

@@ -113,6 +113,18 @@ def test_composites_follow_deliveries(spark, scratch):
     assert 3 not in written  # a repeated delivery touches nothing
 
 
+def test_a_delivery_shuffles_stored_rows_once(spark, scratch, capsys):
+    scenes = spark.read.parquet(os.path.join(data_dir("odd"), "scene_pixels.parquet"))
+    scenes.coalesce(1).write.parquet(f"{scratch}/landing")
+    composites.stream_composites(spark, f"{scratch}/landing", f"{scratch}/job")
+    held = spark.read.schema(composites.STORED).parquet(f"{scratch}/job/rows")
+    capsys.readouterr()
+    composites.touched_composites(held, 0).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    composites.read_composites(spark, f"{scratch}/job").explain()
+    assert "Exchange" not in capsys.readouterr().out  # one delivery holds no older versions
+
+
 def test_current_rows_survive_compaction(spark, scratch):
     table, schema = f"{scratch}/keyed", "key int, value int"
     for batch in range(7):
