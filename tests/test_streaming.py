@@ -114,9 +114,14 @@ def test_composites_follow_deliveries(spark, scratch):
 
 
 def test_a_delivery_shuffles_stored_rows_once(spark, scratch, capsys):
-    scenes = spark.read.parquet(os.path.join(data_dir("odd"), "scene_pixels.parquet"))
+    # Made-up pixels of one cloudless scene.
+    values = {"scene_id": F.lit("a"), "tile_id": F.lit("t"), "sensed_at": F.lit("2020-06-01 12:00:00").cast("timestamp"),
+              "cloudy_pixel_percentage": F.lit(1.0), "row": F.col("id"), "col": F.lit(7), "scl": F.lit(4)}
+    scenes = spark.range(20).select(*[values.get(f.name, F.col("id") + 100).cast(f.dataType).alias(f.name)
+                                      for f in jobs.SCENE_SCHEMA.fields])
     scenes.coalesce(1).write.parquet(f"{scratch}/landing")
     composites.stream_composites(spark, f"{scratch}/landing", f"{scratch}/job")
+    assert composites.read_composites(spark, f"{scratch}/job").count() == 20
     held = spark.read.schema(composites.STORED).parquet(f"{scratch}/job/rows")
     capsys.readouterr()
     composites.touched_composites(held, 0).explain()
