@@ -213,3 +213,20 @@ def test_nearest_byte_gate_picks_the_shuffle_path(spark):
     assert "collect_list" in plan(by_rows) and "collect_list" not in plan(by_bytes)
     assert sorted(map(tuple, by_rows.collect())) == sorted(map(tuple, by_bytes.collect()))
     assert sorted(r["sid"][0] for r in by_bytes.collect()) == ["A", "B"]
+
+
+@pytest.mark.parametrize("most", [1000, 0])
+def test_bounded_search_joins_a_cell_s_candidates_as_one_array(spark, most):
+    chance = random.Random(3)
+    left = spark.createDataFrame([(i, chance.random(), chance.random()) for i in range(300)], "id int, lat double, lon double")
+    right = spark.createDataFrame([(i, chance.random(), chance.random()) for i in range(400)], "sid int, lat double, lon double")
+
+    def search(**limits):
+        return spatial.nearest(left, right, ["id"], ("lat", "lon"), ("lat", "lon"), payload=["sid"], order=["sid"],
+                               metric="planar_deg", max_dist=0.1, **limits)
+
+    found = search(broadcast_max_rows=0, array_max_candidates=most)
+    assert sorted(found.collect()) == sorted(search().collect())
+    # Only crowded cells make more rows than there are points, which then have to be grouped by point.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Aggregate [_pk" in plan) == (most == 0)
