@@ -39,6 +39,11 @@ def test_profile_joins_every_source_once(profile):
     assert b["marsh_type"] is b["accretion_median"] is b["loss_severity"] is None and b["storm_year"] is False
 
 
+def test_profile_stores_half_of_its_joins(profile):
+    """So that no task sorts every source at the same time."""
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") <= 4
+
+
 def test_months_meet_their_own_year(spark, profile):
     master = fusion.station_master(
         profile, frame(spark, "station_id string, salinity_annual_mean double, n_years long", ("A", 3.0, 2)),
