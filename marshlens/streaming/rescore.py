@@ -1,7 +1,7 @@
 """Re-scoring stream: stations are scored anew with the saved models as their observations arrive.
 
-The stream's state is a table of the observations at stations: every scene row that shows a station's pixel, and every
-hydrology row.  It is keyed by station and holds a tiny part of the scenes.  Each micro-batch adds its rows, reads back
+The stream's state is a table of the observations at stations: every clear scene row that shows a station's pixel, and
+every hydrology row.  It is keyed by station and holds a tiny part of the scenes.  Each micro-batch adds its rows, reads back
 those of the stations that it touches, and works out their features and lags with the same jobs as a batch run, so rows
 that arrive years late revise what they should.  No batch reads the scene table or the ground sources.
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from marshlens.functions.keys import hydro_station, station_key
 from marshlens.models import gp, loss_tree
-from marshlens.operators.imagery import station_pixels
+from marshlens.operators.imagery import clear_deliveries, station_pixels
 from marshlens.streaming.jobs import HYDRO_SCHEMA, SCENE_SCHEMA
 
 BUCKETS = 256
@@ -35,11 +35,15 @@ def _bucket(station_id: Column) -> Column:
 
 
 def arriving_observations(spark: SparkSession, scenes: str, hydrology: str, stations: DataFrame) -> DataFrame:
-    """A stream of station_id with a new scene row of its pixel or a new hydrology row of one of its sensors."""
+    """A stream of station_id with a new scene row of its pixel or a new hydrology row of one of its sensors.
+
+    Cloudy scene rows are left out: no feature counts them, and they would be stored and read again with every batch.
+    """
     def row_of(schema: T.StructType) -> Column:
         return F.struct(*schema.names)
 
-    seen = spark.readStream.schema(SCENE_SCHEMA).parquet(scenes).withColumn("scene", row_of(SCENE_SCHEMA)).join(
+    clear = clear_deliveries(spark.readStream.schema(SCENE_SCHEMA).parquet(scenes))
+    seen = clear.withColumn("scene", row_of(SCENE_SCHEMA)).join(
         station_pixels(stations), ["row", "col"]).select(
         "station_id", "scene", F.lit(None).cast(HYDRO_SCHEMA).alias("hydrology"))
     measured = spark.readStream.schema(HYDRO_SCHEMA).parquet(hydrology).select(

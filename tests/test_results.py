@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marshlens.functions.projection import from_albers, to_albers
 from marshlens.models import explain, gp, loss_tree
 from marshlens.operators import patterns, raster, reports, spatial
+from marshlens.operators.imagery import station_pixels
 from marshlens.operators.quantiles import exact_quantiles
 from marshlens.plans import common, ground, imagery, models, raster as grids, reports as plans
 from marshlens.sources.exports import typed_hydrology
@@ -271,6 +272,21 @@ def test_new_observations_are_scored_without_training(spark, root, tmp_path, mon
         assert np.allclose(both[column], both[f"{column}_batch"], equal_nan=True)
 
 
+def test_cloudy_rows_are_not_kept_for_rescoring(spark, tmp_path):
+    stations = spark.createDataFrame([("A", 30.0, -90.0)], "station_id string, lat double, lon double")
+    place = station_pixels(stations).first()
+    seen = {"clear": (5.0, 4), "clouded scene": (50.0, 4), "cloud on the pixel": (5.0, 9)}  # made up for the test
+    rows = [tuple({"scene_id": name, "cloudy_pixel_percentage": share, "scl": scl, "row": place.row, "col": place.col}.get(n)
+                  for n in jobs.SCENE_SCHEMA.names) for name, (share, scl) in seen.items()]
+    scenes, hydrology, out = (str(tmp_path / n) for n in ("scenes", "hydrology", "out"))
+    spark.createDataFrame(rows, jobs.SCENE_SCHEMA).write.parquet(scenes)
+    spark.createDataFrame([], jobs.HYDRO_SCHEMA).write.parquet(hydrology)
+    arrivals = rescore.arriving_observations(spark, scenes, hydrology, stations)
+    arrivals.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "progress")).trigger(
+        availableNow=True).start(out).awaitTermination()
+    assert [r.scene.scene_id for r in spark.read.parquet(out).collect()] == ["clear"]
+
+
 def test_station_month_scores_drop_no_month(spark, root):
     found = models.station_month_scores(spark, root).toPandas()
     assert len(found) == imagery.station_month_spectra(spark, root).count() == len(
